@@ -46,24 +46,26 @@ def _with_tax_ids(items: Column) -> Column:
     return F.transform(items, lambda x: x.withField("tax_id", tax_id_from_title(x["title"])))
 
 
-def first_per_tax_id(items: Column) -> Column:
-    """Items with a valid tax ID, the first per tax ID within the page."""
-    valid = F.filter(_with_tax_ids(items), lambda x: is_valid_tax_id(x["tax_id"]))
-
-    def order(left, right):
-        return (
-            F.when(left["tax_id"] < right["tax_id"], -1)
-            .when(left["tax_id"] > right["tax_id"], 1)
-            .when(left["item_pos"] < right["item_pos"], -1)
-            .when(left["item_pos"] > right["item_pos"], 1)
-            .otherwise(0)
-        )
-
-    ranked = F.array_sort(valid, order)
-    return F.filter(
-        ranked,
-        lambda x, i: F.coalesce(F.get(ranked, i - 1)["tax_id"] != x["tax_id"], F.lit(True)),
+def first_per_tax_id(parsed: DataFrame) -> DataFrame:
+    """Replace ``items`` by the entries with a valid tax ID, the first per tax
+    ID within the page.
+
+    Entries are sorted by (tax_id, item_pos) with the native struct order,
+    then an entry is kept when its left neighbour has another tax ID.  Each
+    array is built once in its own projection, so the sort runs once per
+    page (O(n log n)) rather than once per entry.
+    """
+    keys = [c for c in parsed.columns if c != "items"]
+    valid = F.filter(_with_tax_ids(F.col("items")), lambda x: is_valid_tax_id(x["tax_id"]))
+    keyed = F.transform(
+        valid, lambda x: F.struct(x["tax_id"].alias("k"), x["item_pos"].alias("p"), x.alias("e"))
+    )
+    sorted_ = parsed.select(*keys, F.array_sort(keyed).alias("_sorted"))
+    firsts = F.filter(
+        "_sorted",
+        lambda x, i: F.coalesce(F.get(F.col("_sorted"), i - 1)["k"] != x["k"], F.lit(True)),
     )
+    return sorted_.select(*keys, F.transform(firsts, lambda x: x["e"]).alias("items"))
 
 
 def page_items(parsed: DataFrame) -> DataFrame:
@@ -84,7 +86,7 @@ def page_records(parsed: DataFrame, provinces: DataFrame) -> DataFrame:
     ``provinces`` maps province_key to its label and rank.
     """
     keys = [c for c in parsed.columns if c != "items"]
-    kept = parsed.select(*keys, F.inline(first_per_tax_id(F.col("items"))))
+    kept = first_per_tax_id(parsed).select(*keys, F.inline("items"))
     labelled = kept.join(
         provinces.select("province_key", "province", "province_rank"), "province_key", "left"
     )

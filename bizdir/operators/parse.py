@@ -96,17 +96,34 @@ def _output_schema(pages: DataFrame, item_type: str) -> str:
     return ", ".join(fields + [f"items array<{item_type}>"])
 
 
+def spread_for_walk(pages: DataFrame) -> DataFrame:
+    """Spread pages over every core before the Python walk when the scan
+    yields fewer tasks than the cluster runs at once.
+
+    A large page store splits into many more tasks than there are cores and
+    is left as it is (no shuffle of page bodies); a store written as a few
+    large row groups would otherwise be walked by a handful of tasks."""
+    if pages.isStreaming:
+        return pages
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() >= cores:
+        return pages
+    return pages.repartition(cores * 2, "page_id")
+
+
 def parse_listing_pages(pages: DataFrame) -> DataFrame:
     """Listing pages (with ``html``) to one row per page with its entries.
 
     Every column but ``html`` passes through; ``items`` holds the entries of
     the first ``ul.hsdn`` numbered from 0.
     """
+    pages = spread_for_walk(pages)
     return pages.mapInArrow(_listing_batches, _output_schema(pages, LISTING_ITEM))
 
 
 def parse_detail_pages(pages: DataFrame) -> DataFrame:
     """Detail pages (with ``html``) to one row per page with its items."""
+    pages = spread_for_walk(pages)
     return pages.mapInArrow(_detail_batches, _output_schema(pages, DETAIL_ITEM))
 
 

@@ -73,24 +73,38 @@ def enrich(
 
 
 def progress_counts(e: Enrichment, checkpoint: DataFrame) -> DataFrame:
-    """total, linked, to_retry, settled, pending, done, with_phone, percent_done."""
-    spark = e.companies.sparkSession
-    total = e.companies.select(F.count(F.lit(1))).scalar()
-    linked = e.companies.select(F.count_if(F.col("detail_href") != "")).scalar()
-    to_retry = B.missing_contacts(checkpoint).select(F.count(F.lit(1))).scalar()
-    settled = e.settled.select(F.count(F.lit(1))).scalar()
-    pending = e.pending.select(F.count(F.lit(1))).scalar()
-    done = e.met.select(F.count(F.lit(1))).scalar()
-    with_phone = e.enriched.select(F.count_if(F.col("phone") != "")).scalar()
-    return spark.range(1).select(
-        total.cast("bigint").alias("total"),
-        linked.cast("bigint").alias("linked"),
-        to_retry.cast("bigint").alias("to_retry"),
-        settled.cast("bigint").alias("settled"),
-        pending.cast("bigint").alias("pending"),
-        done.cast("bigint").alias("done"),
-        with_phone.cast("bigint").alias("with_phone"),
-        whole_percent(done, pending).alias("percent_done"),
+    """total, linked, to_retry, settled, pending, done, with_phone, percent_done.
+
+    One aggregate over the companies (each tax ID once) with pending and
+    done flags joined on; the two checkpoint counts come from one scalar
+    subquery over the attempt states."""
+    states = B.attempt_states(checkpoint).agg(
+        F.struct(
+            F.count_if(F.col("retry")).alias("to_retry"),
+            F.count_if(~F.col("retry")).alias("settled"),
+        )
+    ).scalar()
+    flags = (
+        e.enriched.select("tax_id", "detail_href", "phone")
+        .join(e.pending.select("tax_id", F.lit(True).alias("_pending")), "tax_id", "left")
+        .join(e.met.select("tax_id", F.lit(True).alias("_done")), "tax_id", "left")
+    )
+    counts = flags.agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(F.col("detail_href") != "").alias("linked"),
+        F.count_if(F.col("_pending").isNotNull()).alias("pending"),
+        F.count_if(F.col("_done").isNotNull()).alias("done"),
+        F.count_if(F.col("phone") != "").alias("with_phone"),
+    )
+    return counts.select(
+        F.col("total").cast("bigint").alias("total"),
+        F.col("linked").cast("bigint").alias("linked"),
+        states["to_retry"].cast("bigint").alias("to_retry"),
+        states["settled"].cast("bigint").alias("settled"),
+        F.col("pending").cast("bigint").alias("pending"),
+        F.col("done").cast("bigint").alias("done"),
+        F.col("with_phone").cast("bigint").alias("with_phone"),
+        whole_percent(F.col("done"), F.col("pending")).alias("percent_done"),
     )
 
 
