@@ -1,14 +1,14 @@
 """From parsed listing pages to company records.
 
 A parsed page is one row with an ``items`` array (see
-``bizdir.operators.parse``).  Tax IDs, per-page first-wins and the record
-layout are applied to the array in place, so pages never shuffle until a
-query needs whole-table deduplication.
+``bizdir.operators.parse``).  Entries are exploded so the tax-ID, address
+and layout rules run as generated code.  On a stream, where windows are not
+available, the per-page first-wins rule works on the array in place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bizdir.functions.fields import (
@@ -47,12 +47,12 @@ def _with_tax_ids(items: Column) -> Column:
 
 
 def first_per_tax_id(parsed: DataFrame) -> DataFrame:
-    """Replace ``items`` by the entries with a valid tax ID, the first per tax
-    ID within the page.
+    """Keep in ``items`` the entries with a valid tax ID, the first per tax ID
+    within the page (narrow: no shuffle, also usable on a stream).
 
     Entries are sorted by (tax_id, item_pos) with the native struct order,
-    then an entry is kept when its left neighbour has another tax ID.  Each
-    array is built once in its own projection, so the sort runs once per
+    then an entry is kept when its left neighbour has another tax ID.  The
+    sorted array is built in its own projection, so the sort runs once per
     page (O(n log n)) rather than once per entry.
     """
     keys = [c for c in parsed.columns if c != "items"]
@@ -79,14 +79,27 @@ def items_with_tax_ids(parsed: DataFrame) -> DataFrame:
     return parsed.select(*keys, F.inline(_with_tax_ids(F.col("items"))))
 
 
-def page_records(parsed: DataFrame, provinces: DataFrame) -> DataFrame:
-    """Ten-column records of parsed listing pages, unique per tax ID within
-    each page, plus the page position columns used for ordering.
+def page_records(parsed: DataFrame, provinces: DataFrame, first_per_page: bool = True) -> DataFrame:
+    """Ten-column records of parsed listing pages, plus the page position
+    columns used for ordering.
 
-    ``provinces`` maps province_key to its label and rank.
+    Entries need a tax ID of ten or more characters.  With ``first_per_page``
+    only the first entry per tax ID of each page is kept; a caller that keeps
+    the first record per province in page order anyway can skip it, since
+    that first record is also the first of its page.  ``provinces`` maps
+    province_key to its label and rank.
     """
     keys = [c for c in parsed.columns if c != "items"]
-    kept = first_per_tax_id(parsed).select(*keys, F.inline("items"))
+    if first_per_page and parsed.isStreaming:
+        kept = first_per_tax_id(parsed).select(*keys, F.inline("items"))
+    else:
+        items = parsed.select(*keys, F.inline("items")).withColumn("tax_id", tax_id_from_title("title"))
+        kept = items.where(is_valid_tax_id("tax_id"))
+        if first_per_page:
+            # Partitioned by page: after the copy dedup on page_id this needs
+            # no further shuffle, and each window holds one page's entries.
+            in_page = Window.partitionBy("page_id", "tax_id").orderBy("item_pos")
+            kept = kept.withColumn("_n", F.row_number().over(in_page)).where(F.col("_n") == 1).drop("_n")
     labelled = kept.join(
         provinces.select("province_key", "province", "province_rank"), "province_key", "left"
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizdir.functions.fields import clean_address, is_valid_tax_id
+from bizdir.functions.fields import clean_address, is_valid_tax_id, tax_id_from_title
 from bizdir.operators import listing as L
 from bizdir.operators.merge import keep_first, keep_last
 from bizdir.operators.pages import LISTING_MARKER, ok_listing_pages
@@ -33,11 +33,12 @@ def provinces(settings: DataFrame) -> DataFrame:
 def latest_records(tables: Tables) -> DataFrame:
     """Records of the latest usable copy of each listing page number."""
     latest = L.latest_page_copies(parsed_listing_pages(tables.pages()))
-    return L.page_records(latest, provinces(tables.settings()))
+    return L.page_records(latest, provinces(tables.settings()), first_per_page=False)
 
 
 def first_per_province(records: DataFrame) -> DataFrame:
-    """First record per (province, tax_id) in page order."""
+    """First record per (province, tax_id) in page order (records of the
+    latest page copies, which need no per-page rule first)."""
     return keep_first(records, ["province", "tax_id"], F.struct("page_num", "item_pos"))
 
 
@@ -156,7 +157,7 @@ def listing_page_changes(spark: SparkSession, folder: str) -> DataFrame:
     ids = F.array_distinct(
         F.transform(
             F.filter(
-                F.transform("items", lambda x: x.withField("tax_id", L.tax_id_from_title(x["title"]))),
+                F.transform("items", lambda x: x.withField("tax_id", tax_id_from_title(x["title"]))),
                 lambda x: is_valid_tax_id(x["tax_id"]),
             ),
             lambda x: x["tax_id"],
