@@ -47,6 +47,72 @@ def classify(items: DataFrame) -> DataFrame:
     return items.withColumn("kind", item_kind(markup, fold_accents("text")))
 
 
+def _classified(items: Column) -> Column:
+    return F.transform(
+        items,
+        lambda x: F.struct(
+            x["item_pos"].alias("item_pos"),
+            x["text"].alias("text"),
+            x["encoded_email"].alias("encoded_email"),
+            item_kind(x["markup"], fold_accents(x["text"])).alias("kind"),
+        ),
+    )
+
+
+def _first(items: Column, pred, field: str) -> Column:
+    return F.coalesce(F.get(F.filter(items, pred), 0)[field], F.lit(""))
+
+
+def page_fields_in_place(parsed: DataFrame) -> DataFrame:
+    """``page_fields`` computed on each page row's item array in place: no
+    aggregate, so it also runs on a stream (array functions are evaluated
+    without generated code, so batch jobs use the exploded form)."""
+    keys = [c for c in parsed.columns if c != "items"]
+    valued = F.transform(
+        _classified(F.col("items")),
+        lambda x: F.struct(
+            x["item_pos"].alias("item_pos"),
+            x["kind"].alias("kind"),
+            F.when(x["kind"] == "phone", extract_phone(x["text"])).alias("phone"),
+            F.when(x["kind"] == "year", extract_year(x["text"])).alias("year"),
+            F.when(x["kind"] == "industry", extract_industry(x["text"])).alias("industry"),
+            (x["encoded_email"] != "").alias("encoded"),
+            F.when(
+                x["kind"] == "email",
+                F.when(
+                    x["encoded_email"] != "", decode_email(x["encoded_email"])
+                ).otherwise(extract_email(x["text"])),
+            ).alias("email"),
+        ),
+    )
+    staged = parsed.select(*keys, valued.alias("_v")).withColumn(
+        "_last_encoded",
+        F.array_max(
+            F.transform(
+                F.filter("_v", lambda x: (x["kind"] == "email") & x["encoded"]),
+                lambda x: x["item_pos"],
+            )
+        ),
+    )
+    v = F.col("_v")
+    last = F.col("_last_encoded")
+    return staged.select(
+        *keys,
+        _first(v, lambda x: (x["kind"] == "phone") & (x["phone"] != ""), "phone").alias("phone"),
+        _first(
+            v,
+            lambda x: (x["kind"] == "email")
+            & (last.isNull() | (x["item_pos"] >= last))
+            & (x["email"] != ""),
+            "email",
+        ).alias("email"),
+        _first(v, lambda x: (x["kind"] == "year") & (x["year"] != ""), "year").alias("founded_year"),
+        _first(v, lambda x: (x["kind"] == "industry") & (x["industry"] != ""), "industry").alias(
+            "industry"
+        ),
+    )
+
+
 def page_fields(parsed: DataFrame) -> DataFrame:
     """One row per parsed detail page: phone, email, founded_year, industry.
 
@@ -60,6 +126,8 @@ def page_fields(parsed: DataFrame) -> DataFrame:
     collapses them map-side and only one row per page is shuffled; repeated
     deliveries of a page fall into the same group.
     """
+    if parsed.isStreaming:
+        return page_fields_in_place(parsed)
     keys = [c for c in parsed.columns if c != "items"]
     items = classify(parsed.select(*keys, F.inline_outer("items"))).withColumn(
         "encoded", F.coalesce(F.col("encoded_email"), F.lit("")) != ""

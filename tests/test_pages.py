@@ -124,3 +124,24 @@ def test_email_precedence(spark):
 def test_page_without_items_gives_empty_row(spark):
     (row,) = _fields(spark, ["<html><body>nothing here</body></html>"])
     assert (row["phone"], row["email"], row["founded_year"], row["industry"]) == ("", "", "", "")
+
+
+def test_in_place_reduction_matches_exploded(spark):
+    from bizdir.operators.detail import page_fields_in_place
+
+    x, y = "x@e.vn", "y@e.vn"
+    enc_y = "enc:42" + "".join(f"{ord(c) ^ 0x42:02x}" for c in y)
+    pages = [
+        DETAIL_PAGE,
+        '<ul class="hsct">' + "".join(_email_item(v) for v in [x, enc_y, "z@e.vn"]) + "</ul>",
+        '<ul class="hsct">' + "".join(_email_item(v) for v in [x, "enc:420"]) + "</ul>",
+        "<p>no items</p>",
+    ]
+    df = spark.createDataFrame(
+        [(i, f"u{i}", WHEN, html) for i, html in enumerate(pages)],
+        "page_id bigint, url string, fetched_at timestamp_ntz, html string",
+    )
+    parsed = parse_detail_pages(df)
+    a = sorted(page_fields(parsed).collect())
+    b = sorted(page_fields_in_place(parsed).collect())
+    assert a == b
