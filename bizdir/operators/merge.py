@@ -89,8 +89,14 @@ def overlay(base: DataFrame, updates: DataFrame, fields: list[str] = ENRICH_FIEL
     Keys only in ``updates`` are ignored."""
     upd = updates.select("tax_id", *[F.col(f).alias(f"_new_{f}") for f in fields])
     joined = base.join(upd, "tax_id", "left")
+    return joined.select(*overlaid_columns(base.columns, fields))
+
+
+def overlaid_columns(columns: list[str], fields: list[str] = ENRICH_FIELDS) -> list[Column]:
+    """``columns`` with each of ``fields`` replaced by its ``_new_`` column
+    when that one is non-empty."""
     cols = []
-    for c in base.columns:
+    for c in columns:
         if c in fields:
             new = F.col(f"_new_{c}")
             cols.append(
@@ -98,7 +104,7 @@ def overlay(base: DataFrame, updates: DataFrame, fields: list[str] = ENRICH_FIEL
             )
         else:
             cols.append(F.col(c))
-    return joined.select(*cols)
+    return cols
 
 
 def overlay_attempts(master: DataFrame, checkpoint: DataFrame) -> DataFrame:

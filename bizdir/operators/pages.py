@@ -27,9 +27,20 @@ PAGE_COLUMNS = [
 ]
 
 
+def as_instant(name: str = "fetched_at") -> Column:
+    """A fetch time as a session-zone timestamp, read in the session time
+    zone when it is stored without one, so the wall clock is unchanged."""
+    return F.col(name).cast("timestamp").alias(name)
+
+
+def page_row(pages: DataFrame) -> DataFrame:
+    """The page columns in store order, fetch time as a timestamp."""
+    return pages.select(*[as_instant(c) if c == "fetched_at" else c for c in PAGE_COLUMNS])
+
+
 def stored_pages(pages: DataFrame) -> DataFrame:
     """One row per page_id: copies of a delivery are identical, keep one."""
-    return pages.select(*PAGE_COLUMNS).dropDuplicates(["page_id"])
+    return page_row(pages).dropDuplicates(["page_id"])
 
 
 def _title_text(html: Column) -> Column:

@@ -77,7 +77,7 @@ def most_fetched_urls(spark: SparkSession, folder: str, top: int = TOP_URLS) ->
 def latest_detail_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Latest ok page (fetched_at, then page_id) of each detail URL."""
     ok = P.ok_detail_pages(Tables(spark, folder).pages()).select("page_id", "url", "fetched_at")
-    return latest_by_url(ok).select("url", "page_id", "fetched_at")
+    return latest_by_url(ok).select("url", "page_id", P.as_instant("fetched_at"))
 
 
 def detail_retry_list(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +93,7 @@ def detail_retry_list(spark: SparkSession, folder: str) -> DataFrame:
         "url",
         "attempts",
         F.col("_last.outcome").alias("last_outcome"),
-        F.col("_last.fetched_at").alias("last_fetched_at"),
+        F.col("_last.fetched_at").cast("timestamp").alias("last_fetched_at"),
     )
 
 
