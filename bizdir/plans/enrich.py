@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from bizdir.functions.fields import detail_url
 from bizdir.operators import backlog as B
 from bizdir.operators.detail import latest_by_url, page_fields
-from bizdir.operators.merge import backfill_links, keep_last, overlay, overlay_attempts
+from bizdir.operators.merge import backfill_links, keep_last, overlaid_columns, overlay, overlay_attempts
 from bizdir.operators.pages import SITE_TOKEN, ok_detail_pages
 from bizdir.operators.parse import parse_detail_pages
 from bizdir.operators.reports import fill_report, whole_percent
@@ -84,17 +84,21 @@ def progress_counts(e: Enrichment, checkpoint: DataFrame) -> DataFrame:
             F.count_if(~F.col("retry")).alias("settled"),
         )
     ).scalar()
+    # The page fields enter once: one left join gives each company both its
+    # overlaid phone and its done flag, so the detail pages are walked once.
+    met = e.met.select("tax_id", F.col("phone").alias("_new_phone"), F.lit(True).alias("_done"))
     flags = (
-        e.enriched.select("tax_id", "detail_href", "phone")
+        e.companies.select("tax_id", "detail_href", "phone")
+        .join(met, "tax_id", "left")
         .join(e.pending.select("tax_id", F.lit(True).alias("_pending")), "tax_id", "left")
-        .join(e.met.select("tax_id", F.lit(True).alias("_done")), "tax_id", "left")
     )
+    phone = overlaid_columns(["phone"], ["phone"])[0]
     counts = flags.agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("detail_href") != "").alias("linked"),
         F.count_if(F.col("_pending").isNotNull()).alias("pending"),
         F.count_if(F.col("_done").isNotNull()).alias("done"),
-        F.count_if(F.col("phone") != "").alias("with_phone"),
+        F.count_if(phone != "").alias("with_phone"),
     )
     return counts.select(
         F.col("total").cast("bigint").alias("total"),
