@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizdir.functions.fields import detail_url
+from bizdir.functions.text import filled
 from bizdir.operators import backlog as B
 from bizdir.operators.detail import latest_by_url, page_fields
 from bizdir.operators.merge import backfill_links, keep_last, overlaid_columns, overlay, overlay_attempts
@@ -229,3 +230,36 @@ def shared_contacts(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count_distinct("tax_id").alias("companies"))
         .where(F.col("companies") >= 2)
     )
+
+
+def province_enrichment(e: Enrichment) -> DataFrame:
+    """Per province of the restored master: companies, linked, pending and
+    met (pending with an ok detail page), and the companies holding each
+    enriched field after the overlay.  The page fields enter through one
+    left join, then one aggregate per province (partial counts map-side)."""
+    upd = e.met.select(
+        "tax_id", *[F.col(f).alias(f"_new_{f}") for f in ENRICH_FIELDS], F.lit(True).alias("_met")
+    )
+    rows = (
+        e.companies.select("tax_id", "province", "detail_href", *ENRICH_FIELDS)
+        .join(upd, "tax_id", "left")
+        .join(e.pending.select("tax_id", F.lit(True).alias("_pending")), "tax_id", "left")
+    )
+    after = rows.select("province", "detail_href", "_met", "_pending", *overlaid_columns(ENRICH_FIELDS))
+    counts = after.groupBy("province").agg(
+        F.count(F.lit(1)).alias("companies"),
+        F.count_if(F.col("detail_href") != "").alias("linked"),
+        F.count_if(F.col("_pending").isNotNull()).alias("pending"),
+        F.count_if(F.col("_met").isNotNull()).alias("met"),
+        *[F.count_if(filled(f)).alias(f"with_{f}") for f in ENRICH_FIELDS],
+    )
+    names = ["companies", "linked", "pending", "met", *[f"with_{f}" for f in ENRICH_FIELDS]]
+    return counts.select("province", *[F.col(n).cast("bigint").alias(n) for n in names])
+
+
+def enrichment_by_province(spark: SparkSession, folder: str) -> DataFrame:
+    """Where detail pages are missing: per province, pending and met
+    companies and the enriched fields filled after enrichment."""
+    t = Tables(spark, folder)
+    e = enrich(t.master(), t.listing(), t.checkpoint(), detail_page_fields(t.pages()))
+    return province_enrichment(e)

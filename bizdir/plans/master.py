@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizdir.functions.fields import detail_url, normalize_phone
-from bizdir.functions.text import text
+from bizdir.functions.text import collapse_whitespace, filled, fold_accents, strip, text
 from bizdir.operators import backlog as B
 from bizdir.operators.merge import (
     backfill_links as backfill,
@@ -171,3 +171,46 @@ def pending_offset(spark: SparkSession, folder: str, start: int = 1) -> DataFram
     """The pending list from its ``start``-th row (by seq, then tax_id)."""
     pending = _pending(Tables(spark, folder))
     return B.offset_rows(pending, ["seq", "tax_id"], start).select("tax_id", "detail_href")
+
+
+def match_key(c: str) -> Column:
+    """Lower-case, accent-free text with whitespace runs as one space and
+    none at either end, so spelling variants of one name compare equal."""
+    return strip(collapse_whitespace(fold_accents(c)))
+
+
+def possible_duplicates(companies: DataFrame) -> DataFrame:
+    """Groups of companies (one row per tax_id) in one province whose folded
+    name and address agree but that belong to two or more parent tax IDs.
+
+    Branches of one parent (``parent-NNN``) share its name and are not
+    counted as duplicates of it.  One aggregate: no pairs are formed, so a
+    large group costs no more than its rows."""
+    keyed = companies.where(filled("name") & filled("address")).select(
+        "tax_id",
+        "province",
+        match_key("name").alias("name_key"),
+        match_key("address").alias("address_key"),
+        F.substring_index(F.col("tax_id"), "-", 1).alias("_parent"),
+    )
+    groups = keyed.groupBy("province", "name_key", "address_key").agg(
+        F.count(F.lit(1)).alias("companies"),
+        F.count_distinct("_parent").alias("parents"),
+        F.min("tax_id").alias("first_tax_id"),
+        F.max("tax_id").alias("last_tax_id"),
+    )
+    return groups.where(F.col("parents") >= 2).select(
+        "province",
+        "name_key",
+        "address_key",
+        F.col("companies").cast("bigint").alias("companies"),
+        F.col("parents").cast("bigint").alias("parents"),
+        "first_tax_id",
+        "last_tax_id",
+    )
+
+
+def duplicate_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies of the deduplicated master that look listed twice: same
+    province, same folded name and address, different parent tax IDs."""
+    return possible_duplicates(keep_last(Tables(spark, folder).master(), ["tax_id"]))
