@@ -145,3 +145,37 @@ def test_in_place_reduction_matches_exploded(spark):
     a = sorted(page_fields(parsed).collect())
     b = sorted(page_fields_in_place(parsed).collect())
     assert a == b
+
+
+def test_page_folder_reads_as_page_rows(spark, tmp_path):
+    """Saved pages in a folder become page rows that the listing walk reads.
+    The pages are made up for the test."""
+    from bizdir.operators.listing import page_items
+    from bizdir.operators.pages import ok_listing_pages
+    from bizdir.operators.parse import parse_listing_pages
+    from bizdir.sources.html_folder import read_page_folder
+
+    entry = '<li><h3><a href="cong-ty-a-1" title="0101010101 - Cty A">Cty A</a></h3><div>Số 1</div></li>'
+    files = {
+        "p/lam-giang.html": f'<ul class="hsdn">{entry}</ul>',
+        "p/lam-giang/page-3.html": '<ul class="hsdn"></ul>',
+        "cong-ty-a-1.html": '<div class="detail"><ul class="hsct"><li>x</li></ul></div>',
+    }
+    for name, body in files.items():
+        path = tmp_path / "site" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(body, encoding="utf-8")
+    (tmp_path / "site" / "notes.txt").write_text("not a page")
+    pages = read_page_folder(spark, str(tmp_path / "site"), "https://directory.example")
+    got = sorted(
+        (r.url, r.kind, r.province_key, r.page_num, r.status)
+        for r in pages.select("url", "kind", "province_key", "page_num", "status").collect()
+    )
+    assert got == [
+        ("https://directory.example/cong-ty-a-1", "detail", None, None, 200),
+        ("https://directory.example/p/lam-giang", "listing", "lam-giang", 1, 200),
+        ("https://directory.example/p/lam-giang/page-3", "listing", "lam-giang", 3, 200),
+    ]
+    assert pages.select("page_id").distinct().count() == 3
+    items = page_items(parse_listing_pages(ok_listing_pages(pages)))
+    assert [(r.page_num, r.href, r.name) for r in items.collect()] == [(1, "cong-ty-a-1", "Cty A")]
