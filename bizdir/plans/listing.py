@@ -7,7 +7,7 @@ and the rest is Spark expressions, aggregates and joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizdir.functions.fields import clean_address, is_valid_tax_id, tax_id_from_title
@@ -220,3 +220,32 @@ def _page_numbers(maxima: DataFrame, block: int = 1024) -> DataFrame:
             )
         ).alias("page_num"),
     )
+
+
+def last_listed(pages: DataFrame) -> DataFrame:
+    """tax_id and the latest fetch time of an ok listing page that names it
+    (an aggregate per tax ID, reduced map-side)."""
+    parsed = parsed_listing_pages(pages).select("page_id", "fetched_at", "items")
+    items = L.items_with_tax_ids(parsed).where(is_valid_tax_id("tax_id"))
+    return items.groupBy("tax_id").agg(F.max("fetched_at").alias("last_listed"))
+
+
+def _micros(name: str) -> Column:
+    """A fetch time as microseconds since the epoch, with or without a zone."""
+    return F.unix_micros(F.col(name).cast("timestamp"))
+
+
+def stale_companies(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
+    """Companies of the deduplicated master that no ok listing page fetched
+    in the last ``days`` days names, counted back from the newest stored
+    fetch: candidates for a closure check.  ``last_listed`` is the latest
+    such page's fetch time, NULL when no stored listing page names it."""
+    t = Tables(spark, folder)
+    pages = t.pages()
+    newest = pages.select(F.max(_micros("fetched_at"))).scalar()
+    cutoff = F.lit(None if newest is None else newest - days * 86_400_000_000)
+    master = keep_last(t.master(), ["tax_id"]).select("tax_id", "name", "province")
+    joined = master.join(last_listed(pages), "tax_id", "left")
+    return joined.where(F.col("last_listed").isNull() | (_micros("last_listed") < cutoff)).select(
+        "tax_id", "name", "province", F.col("last_listed").cast("timestamp").alias("last_listed")
+    )

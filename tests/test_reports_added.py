@@ -74,3 +74,33 @@ def test_enrichment_by_province_adds_up(spark, data_dir):
     for f in ("phone", "email", "founded_year", "industry"):
         assert sums[f"with_{f}"] == enriched.where(filled(f)).count()
     assert per.select("province").distinct().count() == per.count()
+
+
+def test_stale_companies_match_brute_force(spark, data_dir):
+    from datetime import timedelta
+
+    from bizdir.plans.listing import listing_items, stale_companies
+    from bizdir.functions.fields import is_valid_tax_id, tax_id_from_title
+    from bizdir.operators.merge import keep_last
+    from bizdir.sources.store import Tables
+
+    folder = f"{data_dir}/sf0.001"
+    t = Tables(spark, folder)
+    newest = t.pages().select(F.max("fetched_at")).first()[0]
+    items = listing_items(spark, folder).select(
+        tax_id_from_title("title").alias("tax_id"), F.col("fetched_at").cast("timestamp_ntz")
+    ).where(is_valid_tax_id("tax_id"))
+    last = {}
+    for r in items.collect():
+        last[r.tax_id] = max(last.get(r.tax_id, r.fetched_at), r.fetched_at)
+    master = keep_last(t.master(), ["tax_id"]).collect()
+    for days in (0, 30, 365):
+        cutoff = newest - timedelta(days=days)
+        want = sorted(
+            (m.tax_id, last.get(m.tax_id)) for m in master
+            if m.tax_id not in last or last[m.tax_id] < cutoff
+        )
+        got = stale_companies(spark, folder, days).select(
+            "tax_id", F.col("last_listed").cast("timestamp_ntz")
+        ).collect()
+        assert sorted((r[0], r[1]) for r in got) == want
