@@ -145,8 +145,12 @@ def extract_industries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def detail_fields(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per distinct ok detail page: phone, email, year, industry."""
-    fields = distinct_pages(detail_page_fields(Tables(spark, folder).pages()))
+    """One row per distinct ok detail page: phone, email, year, industry.
+
+    The per-page reduction groups by (page_id, url, fetched_at), and copies
+    of a page_id are equal rows, so repeated deliveries already fall into
+    one group and need no second shuffle to remove."""
+    fields = detail_page_fields(Tables(spark, folder).pages())
     return fields.select("page_id", "url", "phone", "email", "founded_year", "industry")
 
 
