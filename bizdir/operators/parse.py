@@ -51,8 +51,19 @@ _DETAIL_ARROW = pa.list_(
 )
 
 
-def _listing_batches(batches):
+# Pages turned into Python text at a time; bounds a task's Python memory
+# whatever the size of the Arrow batches it receives.
+PAGES_PER_SLICE = 256
+
+
+def _slices(batches):
     for batch in batches:
+        for offset in range(0, batch.num_rows, PAGES_PER_SLICE):
+            yield batch.slice(offset, PAGES_PER_SLICE)
+
+
+def _listing_batches(batches):
+    for batch in _slices(batches):
         html = batch.column(batch.schema.get_field_index("html")).to_pylist()
         items = []
         for page in html:
@@ -71,7 +82,7 @@ def _listing_batches(batches):
 
 
 def _detail_batches(batches):
-    for batch in batches:
+    for batch in _slices(batches):
         html = batch.column(batch.schema.get_field_index("html")).to_pylist()
         items = []
         for page in html:
