@@ -12,7 +12,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bizdir.llm import leaks, packing, perplexity, repeats, simhash
+from bizdir.llm import (
+    fertility,
+    grammar,
+    leaks,
+    licences,
+    packing,
+    perplexity,
+    repeats,
+    sharding,
+    simhash,
+    urls,
+)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -47,3 +58,39 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's perplexity under a model of trusted text, and whether it is kept."""
     return perplexity.judge_quality(spark, read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's token ids lie in the grammar-compressed files, and their checksum."""
+    return grammar.store_tokens(spark, read(spark, folder, "documents"), vocabulary("byte_bpe_50k.json"))
+
+
+# Hosts and paths that the crawl's pages are judged by.
+URL_RULES = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's host, path, the rule that fits best and its verdict."""
+    return urls.filter_urls(spark, read(spark, folder, "pages"), URL_RULES)
+
+
+def tokeniser_fertility(spark: SparkSession, folder: str) -> DataFrame:
+    """How tokenisers cut each document up, and whether it is kept for that."""
+    docs = read(spark, folder, "documents")
+    return fertility.judge_fertility(spark, docs, vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+
+
+def equal_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's shard of 16 with nearly equal bytes, and its slot there."""
+    return sharding.shard_by_bytes(spark, read(spark, folder, "documents"), 16)
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of documents that state a known licence."""
+    return licences.find_licences(read(spark, folder, "documents"))

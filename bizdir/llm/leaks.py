@@ -173,10 +173,11 @@ def latent_space(
     return (basis * weights[:, None]).astype(np.float32)
 
 
-def search(docs: DataFrame, items: list[tuple], schema: StructType) -> DataFrame:
+def search(docs: DataFrame, items: pa.Table, schema: StructType) -> DataFrame:
     """Rows of id, item and the three measures for these items' finds in all documents."""
-    wanted = [(key, words_of(text), answer_of(text)) for key, text in items]
-    wanted = [(key, words, answer) for key, words, answer in wanted if words]
+    keys = items.column("item").combine_chunks()
+    wanted = [(i, words_of(text), answer_of(text)) for i, text in enumerate(items.column("text").to_pylist())]
+    wanted = [(i, words, answer) for i, words, answer in wanted if words]
     if not wanted:
         return docs.sparkSession.createDataFrame([], schema)
     terms = list(dict.fromkeys(word for _, words, _ in wanted for word in words))
@@ -218,7 +219,7 @@ def search(docs: DataFrame, items: list[tuple], schema: StructType) -> DataFrame
                             best[text, item] = max(found, best.get((text, item), found))
             columns = [
                 batch.column("id").take(pa.array([text for text, _ in best], pa.int64())),
-                pa.array([wanted[item][0] for _, item in best]),
+                keys.take(pa.array([wanted[item][0] for _, item in best], pa.int64())),
                 *(pa.array([found[k] for found in best.values()], pa.float64()) for k in range(3)),
             ]
             if best:
@@ -254,9 +255,9 @@ def find_leaks(
     blocks = -(-items.count() // ITEMS_AT_ONCE)
     found = spark.createDataFrame([], schema)
     for block in range(blocks):
-        some = items.where(bucket(F.col("item"), F.col("text"), parts=blocks) == block).collect()
-        if some:
-            found = found.union(search(texts, [tuple(r) for r in some], schema))
+        some = items.where(bucket(F.col("item"), F.col("text"), parts=blocks) == block).toArrow()
+        if some.num_rows:
+            found = found.union(search(texts, some, schema))
     return found.withColumnsRenamed({"id": id_col, "item": item_col})
 
 

@@ -93,7 +93,7 @@ def spanning_links(left: np.ndarray, right: np.ndarray, bits: int) -> list[tuple
         while stack:
             side, one = stack.pop()
             others = waiting[1 - side]
-            near = np.bitwise_count(others ^ one) <= bits
+            near = np.bitwise_count((others ^ one).view(np.uint64)) <= bits
             if near.any():
                 found = others[near]
                 links += [(int(one), int(other)) for other in found if other != one]
@@ -102,10 +102,10 @@ def spanning_links(left: np.ndarray, right: np.ndarray, bits: int) -> list[tuple
     return links
 
 
-def compare_groups(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
+def compare_groups(batches: Iterator[pa.RecordBatch], bits: int, most: int) -> Iterator[pa.RecordBatch]:
     """Links within runs of equal keys, from rows sorted by key.
 
-    A run longer than BLOCK is not compared here: its rows pass on with the
+    A run longer than ``most`` is not compared here: its rows pass on with the
     number of their block.
     """
 
@@ -133,9 +133,9 @@ def compare_groups(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.
                         yield key, held, block, True
                     key, held, block = int(keys[start]), np.zeros(0, np.int64), 0
                 held = np.concatenate([held, fps[start:end]])
-                while len(held) > BLOCK:
-                    yield key, held[:BLOCK], block, False
-                    held, block = held[BLOCK:], block + 1
+                while len(held) > most:
+                    yield key, held[:most], block, False
+                    held, block = held[most:], block + 1
         if key is not None:
             yield key, held, block, True
 
@@ -152,13 +152,13 @@ def compare_groups(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.
         yield output(links)
 
 
-def near_links(prints: DataFrame, bits: int, folder: str) -> DataFrame:
+def near_links(prints: DataFrame, bits: int, folder: str, most: int = BLOCK) -> DataFrame:
     """Links (a, b) that join all different fingerprints within ``bits`` of each other."""
     found = write_table(
         prints.mapInArrow(file_under_balls, "key long, fp long")
         .repartition("key")
         .sortWithinPartitions("key")
-        .mapInArrow(lambda batches: compare_groups(batches, bits), "a long, b long, key long, block int"),
+        .mapInArrow(lambda batches: compare_groups(batches, bits, most), "a long, b long, key long, block int"),
         f"{folder}/meetings",
     )
     large = found.where("key IS NOT NULL").select("key", "block", F.col("a").alias("fp"))
