@@ -43,7 +43,7 @@ COSINE, REACH = 0.45, 0.5
 ITEM_SHARE, ANSWER_SHARE = 0.8, 0.75
 
 # Words whose vectors are added up at once.
-WORDS_AT_ONCE = 1 << 16
+WORDS_AT_ONCE = 1 << 13
 
 # Words in at least a tenth of the documents tell little. They are left out of the
 # bags, but an item keeps this many words at least.

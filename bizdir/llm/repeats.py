@@ -39,7 +39,7 @@ LENGTH = 100
 GRAM = 32
 
 # Bytes hashed at once; longer texts are read in overlapping parts.
-PART = 2 << 20
+PART = 1 << 18
 
 # Blocks whose suffixes are sorted together, which bounds a task's memory; an
 # anchor that more blocks share is settled by single suffixes.

@@ -26,8 +26,8 @@ def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def rounded(size: int) -> int:
-    """The next power of two, so that few tables of powers are kept."""
-    return 1 << max(16, int(size).bit_length())
+    """A size that nearly all buffers share, or the next power of two, so that few tables of powers are kept."""
+    return 1 << max(20, int(size).bit_length())
 
 
 class SpanHashes:

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 # Bytes of text that a task holds as Python strings at once; one longer text
 # comes alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 19
 
 # Words of at most this many characters are remembered, and so many of them.
-WORD_CHARS, WORDS_KEPT = 64, 600_000
+WORD_CHARS, WORDS_KEPT = 64, 400_000
 
 
 def rows_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -38,6 +38,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+        del batch
+        pa.default_memory_pool().release_unused()  # Python workers live on between tasks
 
 
 class Remembered(dict):
