@@ -24,7 +24,7 @@ EMAIL = rf"[{WORD}.+-]+@[{WORD}-]+\.[{WORD}.]+"
 # A stand-alone year from 1900 to 2099.
 YEAR = rf"(?<![{WORD}])(?:19|20)\p{{Nd}}{{2}}(?![{WORD}])"
 # Two or more hex byte pairs, ASCII whitespace allowed around and between.
-HEX_BYTES = r"^\s*(?:[0-9A-Fa-f]{2}\s*){2,}$"
+HEX_BYTES = r"^\s*(?:[0-9A-Fa-f]{2}\s*){2,}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -60,8 +60,7 @@ def detail_link(href: Column | str) -> Column:
 
 def detail_url(href: Column | str, base: str) -> Column:
     """Detail page URL: base + '/' + link; '' when there is no link."""
-    link = detail_link(href)
-    return F.when(link == "", F.lit("")).otherwise(F.concat(F.lit(base + "/"), link))
+    return F.when(text(href) == "", F.lit("")).otherwise(F.concat(F.lit(base + "/"), detail_link(href)))
 
 
 def extract_phone(c: Column | str) -> Column:
@@ -116,5 +115,9 @@ def extract_industry(c: Column | str) -> Column:
 
 
 def format_timestamp(c: Column | str) -> Column:
-    """A fetch time as the record's yyyy-MM-dd HH:mm:ss text."""
-    return F.date_format(_col(c), "yyyy-MM-dd HH:mm:ss")
+    """A fetch time as the record's yyyy-MM-dd HH:mm:ss text, its wall clock unchanged.
+
+    Formatting functions would read a time without a zone in the session's
+    zone, which skips an hour in spring.
+    """
+    return F.substring(_col(c).cast("string"), 1, 19)

@@ -125,6 +125,13 @@ class _TreeBuilder(HTMLParser):
         self._flush()
         self.open[-1].children.append((_DECL, decl))
 
+    def parse_marked_section(self, i, report=1):
+        """Sections like ``<![foo bar]>``, which the parser refuses, read as comments."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
     def unknown_decl(self, data):
         self.handle_decl(data)
 
@@ -159,8 +166,15 @@ def _quote(value: str) -> str:
 def outer_html(node: Node) -> str:
     """Serialise an element back to markup."""
     out: list[str] = []
-
-    def walk(n, raw_parent: bool):
+    # What is still to be written, last first: closing tags as text, or a child
+    # and whether its parent holds raw text.  Pages nest deeper than calls can.
+    waiting: list = [(node, False)]
+    while waiting:
+        item = waiting.pop()
+        if isinstance(item, str):
+            out.append(item)
+            continue
+        n, raw_parent = item
         if isinstance(n, Node):
             attrs = ""
             for key, value in n.attrs.items():
@@ -169,12 +183,11 @@ def outer_html(node: Node) -> str:
                 attrs += f" {key}={_quote(value)}"
             if n.name in VOID_ELEMENTS:
                 out.append(f"<{n.name}{attrs}/>")
-                return
+                continue
             out.append(f"<{n.name}{attrs}>")
-            for child in n.children:
-                walk(child, n.name in RAW_TEXT_ELEMENTS)
-            out.append(f"</{n.name}>")
-            return
+            waiting.append(f"</{n.name}>")
+            waiting += [(child, n.name in RAW_TEXT_ELEMENTS) for child in reversed(n.children)]
+            continue
         kind, data = n
         if kind == _COMMENT:
             out.append(f"<!--{data}-->")
@@ -186,8 +199,6 @@ def outer_html(node: Node) -> str:
             if data.strip(_ASCII_SPACE) == "":
                 data = "\n" if "\n" in data else " "
             out.append(_escape(data))
-
-    walk(node, False)
     return "".join(out)
 
 

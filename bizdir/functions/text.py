@@ -51,7 +51,7 @@ def _latin_fold_table() -> tuple[str, str]:
     """Precomposed Latin letters with diacritics and their base letters.
 
     Built from the Unicode decomposition of the Latin blocks: a letter whose
-    canonical decomposition is one ASCII letter followed only by combining
+    canonical decomposition is one letter followed only by combining
     marks maps to that letter in lower case.  The stroke letters đ and Đ have
     no decomposition and are added by hand.
     """
@@ -64,7 +64,6 @@ def _latin_fold_table() -> tuple[str, str]:
             base, marks = nfd[:1], nfd[1:]
             if (
                 marks
-                and base.isascii()
                 and base.isalpha()
                 and all(unicodedata.combining(m) for m in marks)
             ):

@@ -26,17 +26,22 @@ def distinct_pages(parsed: DataFrame) -> DataFrame:
     return parsed.dropDuplicates(["page_id"])
 
 
+def numbered_pages(parsed: DataFrame) -> DataFrame:
+    """Pages that have a place in their province's page order."""
+    return parsed.where(F.col("province_key").isNotNull() & F.col("page_num").isNotNull())
+
+
 def latest_page_copies(parsed: DataFrame) -> DataFrame:
     """The latest copy (greatest fetched_at, then page_id) of each
     (province_key, page_num).
 
-    Written as an aggregate rather than a window, so a page fetched again and
-    again is reduced map-side before the shuffle.
+    Pages without a province or a number form groups of their own.  Written as
+    an aggregate rather than a window, so a page fetched again and again is
+    reduced map-side before the shuffle.
     """
     rest = [c for c in parsed.columns if c not in ("province_key", "page_num")]
     return (
-        parsed.where(F.col("province_key").isNotNull() & F.col("page_num").isNotNull())
-        .groupBy("province_key", "page_num")
+        parsed.groupBy("province_key", "page_num")
         .agg(F.max_by(F.struct(*rest), F.struct("fetched_at", "page_id")).alias("_p"))
         .select("province_key", "page_num", "_p.*")
     )

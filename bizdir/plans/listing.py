@@ -108,6 +108,8 @@ def province_quota(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     settings = t.settings().where(F.col("enabled"))
     records = latest_records(t).join(settings.select("province_key"), "province_key", "left_semi")
+    # Unnumbered pages come first, under a number that joins like any other.
+    records = records.withColumn("page_num", F.coalesce("page_num", F.lit(-1)))
     new = first_per_province(records).join(
         t.listing().select("province", "tax_id"), ["province", "tax_id"], "left_anti"
     )
@@ -163,7 +165,7 @@ def listing_page_changes(spark: SparkSession, folder: str) -> DataFrame:
             lambda x: x["tax_id"],
         )
     )
-    pages = parsed.where(F.col("province_key").isNotNull() & F.col("page_num").isNotNull()).select(
+    pages = parsed.select(
         "province_key", "page_num", "fetched_at", "page_id", ids.alias("ids")
     )
     order = F.struct("fetched_at", "page_id")

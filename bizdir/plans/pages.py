@@ -170,7 +170,9 @@ def detail_coverage(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("url")
         .agg(F.bool_or(P.detail_outcome() == "ok").alias("_ok"))
     )
-    joined = companies.join(fetched, "url", "left")
+    # Companies without a link would all meet in one task of the join.
+    linked = companies.where("url <> ''").join(fetched, "url", "left")
+    joined = linked.unionByName(companies.where("url = ''"), allowMissingColumns=True)
     return joined.groupBy("province").agg(
         F.count(F.lit(1)).alias("companies"),
         F.count_if(F.col("detail_href") != "").alias("linked"),

@@ -38,8 +38,3 @@ def data_dir():
     if not folder:
         pytest.skip("TEST_DATA_DIR is not set")
     return folder
-
-
-def one_column(spark, values, name="v"):
-    """A one-column string frame, keeping row order in an ``i`` column."""
-    return spark.createDataFrame([(i, v) for i, v in enumerate(values)], f"i int, {name} string")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bizdir.functions import fields as C
 from bizdir.functions.text import blank, fold_accents, strip
-from conftest import one_column
+from small_frames import one_column
 
 CASES = {
     "tax_id": (
