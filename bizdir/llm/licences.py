@@ -8,6 +8,8 @@ template at all. Everything runs as Spark expressions, without a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,13 +39,20 @@ TEMPLATES = [
 LEAST_DICE = 0.8
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out a single time, however often it is named."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def bigrams(text: Column) -> Column:
     """The different pairs of neighbouring words, in lower case and without punctuation."""
     words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
-    pairs = F.transform(
-        F.sequence(F.lit(1), F.size(words) - 1), lambda i: F.concat_ws(" ", F.get(words, i - 1), F.get(words, i))
-    )
-    return F.when(F.size(words) > 1, F.array_distinct(pairs)).otherwise(F.array().cast("array<string>"))
+
+    def pairs(words: Column) -> Column:
+        rest = F.size(words) - 1
+        return F.zip_with(F.slice(words, 1, rest), F.slice(words, 2, rest), lambda a, b: F.concat_ws(" ", a, b))
+
+    return F.array_distinct(once(words, pairs))
 
 
 def find_licences(
@@ -74,7 +83,8 @@ def find_licences(
     )
     reach = (2 - least) / least + 1e-9  # so that rounding excludes nothing
     fewest, most = min(len(pairs) for _, pairs in known) / reach, max(len(pairs) for _, pairs in known) * reach
-    lines = docs.select(docs[id_col].alias("id"), F.posexplode(F.split(docs[text_col], "\n")).alias("at", "line"))
+    read = F.transform(F.split(docs[text_col], "\n"), lambda line: F.struct(line.alias("line"), bigrams(line).alias("pairs")))
+    lines = docs.select(docs[id_col].alias("id"), F.posexplode(read).alias("at", "read")).select("id", "at", "read.*")
     size = F.size("pairs")
     fitting = F.filter(options, lambda t: (t["n"] <= size * reach) & (size <= t["n"] * reach))
     scored = F.transform(
@@ -85,9 +95,8 @@ def find_licences(
         ),
     )
     return (
-        lines.withColumn("pairs", bigrams(F.col("line")))
-        .where(size.between(fewest, most))
-        .withColumn("best", F.array_max(scored))
-        .where(F.col("best.dice") >= least)
-        .select(F.col("id").alias(id_col), (F.col("at") + 1).alias("line_number"), "best.licence", "best.dice", "line")
+        lines.where(size.between(fewest, most))
+        .select("id", "at", "line", F.inline(F.array(F.array_max(scored))))
+        .where(F.col("dice") >= least)
+        .select(F.col("id").alias(id_col), (F.col("at") + 1).alias("line_number"), "licence", "dice", "line")
     )
