@@ -2,8 +2,8 @@
 
 Documents are kept in the order of their ids, in blocks. Re-Pair compresses a block:
 frequent pairs of neighbouring symbols get a symbol of their own, again and again, until
-no pair is frequent. Here each round replaces all pairs at least half as frequent as the
-most frequent one, which needs few rounds and no pointers between symbols.
+no pair is frequent. Here each round replaces all pairs at least an eighth as frequent as
+the most frequent one, which needs few rounds and no pointers between symbols.
 
 A block is one row of a Parquet table: its documents' ids and numbers of tokens, the
 rules (pairs of symbols), how many tokens each rule's symbol stands for, and the
@@ -74,7 +74,7 @@ def compress(symbols: np.ndarray, first_new: int) -> tuple[np.ndarray, np.ndarra
         counts = np.diff(starts, append=len(ordered))
         if counts.max() < FREQUENT:
             break
-        chosen = ordered[starts[counts >= max(FREQUENT, counts.max() // 2)]]
+        chosen = ordered[starts[counts >= max(FREQUENT, counts.max() // 8)]]
         rule = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
         at = np.flatnonzero(chosen[rule] == pairs)
         # Where chosen pairs overlap, every second one of the run is replaced.

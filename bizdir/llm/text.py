@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 # comes alone.
 SLICE_BYTES = 1 << 19
 
-# Words of at most this many characters are remembered, and so many of them.
-WORD_CHARS, WORDS_KEPT = 64, 400_000
+# Words of at most this many characters are remembered, and twice so many of them.
+WORD_CHARS, WORDS_KEPT = 64, 200_000
 
 
 def rows_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -46,22 +46,26 @@ class Remembered(dict):
     """``make(word)`` for each word, worked out once per Python worker.
 
     Words repeat far more often than they are new, so most texts need one
-    lookup per word. Long words are not kept, and a full memory starts afresh
-    between two texts, which bounds it.
+    lookup per word. Long words are not kept. A full memory is set aside between
+    two texts, and only words met again move to the next one, which bounds both.
     """
 
     def __init__(self, make: Callable):
         super().__init__()
         self.make = make
+        self.older: dict = {}
 
     def __missing__(self, word):
-        value = self.make(word)
+        value = self.older.pop(word, None)
+        if value is None:
+            value = self.make(word)
         if len(word) <= WORD_CHARS:
             self[word] = value
         return value
 
     def trim(self) -> None:
         if len(self) > WORDS_KEPT:
+            self.older = dict(self)
             self.clear()
 
 
