@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bizdir.sources.store import bounded_broadcast
+
 # Token that marks a listing page as fully loaded.
 LISTING_MARKER = "hsdn"
 # Title words of a bot-check page.
@@ -13,6 +15,8 @@ CHALLENGE_TITLES = ["Just a moment", "Verify", "Checking", "Attention Required"]
 CHALLENGE_BODY = "Just a moment"
 # Host token every on-site final URL contains.
 SITE_TOKEN = "directory.example"
+# Page IDs broadcast to pick pages from the store: 8 bytes each.
+PAGE_ID_LIMIT = 2_000_000
 
 PAGE_COLUMNS = [
     "page_id",
@@ -38,9 +42,21 @@ def page_row(pages: DataFrame) -> DataFrame:
     return pages.select(*[as_instant(c) if c == "fetched_at" else c for c in PAGE_COLUMNS])
 
 
+def page_ids(rows: DataFrame) -> DataFrame:
+    """The distinct page_ids of ``rows``, worked out once and broadcast up to
+    PAGE_ID_LIMIT, so that joining them moves no page body."""
+    return bounded_broadcast(rows.select("page_id").distinct().checkpoint(), PAGE_ID_LIMIT)
+
+
 def stored_pages(pages: DataFrame) -> DataFrame:
-    """One row per page_id: copies of a delivery are identical, keep one."""
-    return page_row(pages).dropDuplicates(["page_id"])
+    """One row per page_id: copies of a delivery are identical, keep one.
+
+    The key column alone tells which deliveries were repeated; only those
+    are shuffled to remove copies, and all others pass straight through."""
+    repeated = page_ids(pages.groupBy("page_id").count().where("count > 1"))
+    rows = page_row(pages)
+    copies = rows.join(repeated, "page_id", "left_semi").dropDuplicates(["page_id"])
+    return rows.join(repeated, "page_id", "left_anti").unionByName(copies)
 
 
 def _title_text(html: Column) -> Column:

@@ -51,6 +51,10 @@ _DETAIL_ARROW = pa.list_(
 )
 
 
+# Session setting for stores of a few large row groups, which Spark can't split
+# and a handful of tasks would walk.
+WALK_PARTITIONS = "bizdir.walk.partitions"
+
 # Pages turned into Python text at a time; bounds a task's Python memory
 # whatever the size of the Arrow batches it receives.
 PAGES_PER_SLICE = 256
@@ -108,18 +112,13 @@ def _output_schema(pages: DataFrame, item_type: str) -> str:
 
 
 def spread_for_walk(pages: DataFrame) -> DataFrame:
-    """Spread pages over every core before the Python walk when the scan
-    yields fewer tasks than the cluster runs at once.
-
-    A large page store splits into many more tasks than there are cores and
-    is left as it is (no shuffle of page bodies); a store written as a few
-    large row groups would otherwise be walked by a handful of tasks."""
-    if pages.isStreaming:
-        return pages
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() >= cores:
+    """Deal the pages to as many tasks as the session setting
+    WALK_PARTITIONS says; without it they are walked as scanned, and no page
+    body is shuffled."""
+    tasks = pages.sparkSession.conf.get(WALK_PARTITIONS, None)
+    if pages.isStreaming or not tasks:
         return pages
-    return pages.repartition(cores * 2, "page_id")
+    return pages.repartition(int(tasks), "page_id")
 
 
 def parse_listing_pages(pages: DataFrame) -> DataFrame:

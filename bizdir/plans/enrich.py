@@ -7,6 +7,7 @@ has a link takes the non-empty values of its latest ok detail page.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from bizdir.functions.text import filled
 from bizdir.operators import backlog as B
 from bizdir.operators.detail import latest_by_url, page_fields
 from bizdir.operators.merge import backfill_links, keep_last, overlaid_columns, overlay, overlay_attempts
-from bizdir.operators.pages import SITE_TOKEN, ok_detail_pages
+from bizdir.operators.pages import SITE_TOKEN, ok_detail_pages, page_ids
 from bizdir.operators.parse import parse_detail_pages
 from bizdir.operators.reports import fill_report, whole_percent
 from bizdir.schema import ENRICH_FIELDS, RECORD_COLUMNS, make_seq
@@ -33,6 +34,21 @@ def detail_page_fields(pages: DataFrame, site_token: str = SITE_TOKEN) -> DataFr
     return page_fields(parse_detail_pages(ok_detail_pages(pages, site_token)))
 
 
+def pending_page_fields(pages: DataFrame, pending: DataFrame, site_token: str = SITE_TOKEN) -> DataFrame:
+    """The fields of the latest ok detail page of each pending URL.
+
+    Those pages are picked without their bodies, so pages of settled
+    companies and replaced copies never reach the walk."""
+    ok = ok_detail_pages(pages, site_token)
+    asked = ok.drop("html").join(pending.select("url"), "url", "left_semi")
+    picked = ok.join(page_ids(latest_by_url(asked)), "page_id", "left_semi")
+    return latest_by_url(page_fields(parse_detail_pages(picked)))
+
+
+def _as_is(df: DataFrame) -> DataFrame:
+    return df
+
+
 @dataclass
 class Enrichment:
     companies: DataFrame  # master after links and checkpoint, one row per tax_id
@@ -58,17 +74,19 @@ def enrich(
     master: DataFrame,
     listing: DataFrame,
     checkpoint: DataFrame,
-    fields: DataFrame,
+    pages: DataFrame,
     retry: bool = True,
     start: int = 1,
     base: str = BASE_URL,
+    keep: Callable[[DataFrame], DataFrame] = _as_is,
 ) -> Enrichment:
-    """The enrichment as lazy frames; ``fields`` is ``detail_page_fields``."""
+    """The enrichment from stored ``pages``, as lazy frames; ``keep`` may
+    persist the page fields, which later steps read more than once."""
     companies = restore_master(master, listing, checkpoint)
     settled = B.settled_keys(checkpoint, retry)
     pending = pending_rows(companies, settled, start, base)
-    latest = latest_by_url(fields)
-    met = pending.select("tax_id", "url").join(latest, "url").select("tax_id", *ENRICH_FIELDS)
+    fields = keep(pending_page_fields(pages, pending))
+    met = pending.select("tax_id", "url").join(fields, "url").select("tax_id", *ENRICH_FIELDS)
     enriched = overlay(companies, met)
     return Enrichment(companies, settled, pending, met, enriched)
 
@@ -129,8 +147,10 @@ def enrich_directory_tables(tables: Tables, out: str, retry: bool = True, start:
     """Run the enrichment and write ``master``, ``attempts`` (earlier rows
     followed by the new ones), ``progress`` and ``fill_report`` under ``out``."""
     checkpoint = tables.checkpoint()
-    fields = write_table(detail_page_fields(tables.pages()), f"{out}/detail_fields")
-    e = enrich(tables.master(), tables.listing(), checkpoint, fields, retry, start)
+    e = enrich(
+        tables.master(), tables.listing(), checkpoint, tables.pages(), retry, start,
+        keep=lambda fields: write_table(fields, f"{out}/detail_fields"),
+    )
     master = write_table(e.enriched.select(*RECORD_COLUMNS, "seq"), f"{out}/master")
     e.enriched = master
     attempts = checkpoint.unionByName(new_attempts(e, checkpoint))
@@ -146,16 +166,26 @@ def enrich_directory_tables(tables: Tables, out: str, retry: bool = True, start:
 # ---------------------------------------------------------------- queries
 
 
-def enrich_directory(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """The enriched, deduplicated company table."""
+def enrich_directory(
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    retry: bool = True,
+    start: int = 1,
+    earlier: Sequence[str] = (),
+) -> DataFrame:
+    """The enriched, deduplicated company table, going on from what
+    ``earlier`` runs wrote.  ``retry`` tries companies again whose attempts
+    found no contact; ``start`` skips pending companies before that place."""
     out = out or new_run_folder(spark, "enrich_directory")
-    return enrich_directory_tables(Tables(spark, folder), out)["master"].select(*RECORD_COLUMNS)
+    tables = Tables(spark, folder, earlier)
+    return enrich_directory_tables(tables, out, retry, start)["master"].select(*RECORD_COLUMNS)
 
 
 def enriched_companies(spark: SparkSession, folder: str) -> DataFrame:
     """The enrichment's result without writing anything."""
     t = Tables(spark, folder)
-    e = enrich(t.master(), t.listing(), t.checkpoint(), detail_page_fields(t.pages()))
+    e = enrich(t.master(), t.listing(), t.checkpoint(), t.pages())
     return e.enriched.select(*RECORD_COLUMNS)
 
 
@@ -166,8 +196,8 @@ def overlay_details(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint = t.checkpoint()
     companies = keep_last(overlay_attempts(t.master(), checkpoint), ["tax_id"])
     pending = pending_rows(companies, B.settled_keys(checkpoint), 1, BASE_URL)
-    latest = latest_by_url(detail_page_fields(t.pages()))
-    met = pending.select("tax_id", "url").join(latest, "url").select("tax_id", *ENRICH_FIELDS)
+    fields = pending_page_fields(t.pages(), pending)
+    met = pending.select("tax_id", "url").join(fields, "url").select("tax_id", *ENRICH_FIELDS)
     return overlay(companies, met).select(*RECORD_COLUMNS)
 
 
@@ -175,7 +205,7 @@ def enrichment_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Where the enrichment stands, counting each master tax ID once."""
     t = Tables(spark, folder)
     checkpoint = t.checkpoint()
-    e = enrich(t.master(), t.listing(), checkpoint, detail_page_fields(t.pages()))
+    e = enrich(t.master(), t.listing(), checkpoint, t.pages())
     return progress_counts(e, checkpoint)
 
 
@@ -261,5 +291,5 @@ def enrichment_by_province(spark: SparkSession, folder: str) -> DataFrame:
     """Where detail pages are missing: per province, pending and met
     companies and the enriched fields filled after enrichment."""
     t = Tables(spark, folder)
-    e = enrich(t.master(), t.listing(), t.checkpoint(), detail_page_fields(t.pages()))
+    e = enrich(t.master(), t.listing(), t.checkpoint(), t.pages())
     return province_enrichment(e)

@@ -37,10 +37,10 @@ def validate_pages(spark: SparkSession, folder: str, out: str | None = None) ->
     valid rows to a clean table, both under ``out``."""
     pages = Tables(spark, folder).pages()
     out = out or new_run_folder(spark, "validate_pages")
-    checked = write_table(pages.withColumn("reason", P.page_violation()), f"{out}/checked")
-    write_table(checked.where(F.col("reason").isNotNull()), f"{out}/quarantine")
-    write_table(checked.where(F.col("reason").isNull()).drop("reason"), f"{out}/valid")
-    return checked.where(F.col("reason").isNotNull()).select("page_id", "reason")
+    write_table(pages.where(P.page_violation().isNull()), f"{out}/valid")
+    checked = pages.withColumn("reason", P.page_violation())
+    broken = write_table(checked.where(F.col("reason").isNotNull()), f"{out}/quarantine")
+    return broken.select("page_id", "reason")
 
 
 def triage_listing_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,31 +3,62 @@
 A folder of stored tables holds one Parquet table per name:
 ``crawl_pages`` (one row per stored fetch), ``province_settings``,
 ``cursor_state``, ``listing_snapshot``, ``master_snapshot`` and
-``enrich_checkpoint``.
+``enrich_checkpoint``.  Only the first two must exist: before a first run the
+others count as empty, and later runs read what earlier ones wrote.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizdir.schema import RECORD_COLUMNS, conform
+from bizdir.schema import ENRICH_FIELDS, RECORD_COLUMNS, SEQ_TYPE, conform
 
 # A table broadcast to every task must stay below this many rows.
 BROADCAST_ROW_LIMIT = 100_000
 
 
+def _text_rows(columns: list[str]) -> str:
+    return ", ".join([f"{c} string" for c in columns] + [f"seq {SEQ_TYPE}"])
+
+
+# Tables that runs carry forward: the name a run writes each under, and its columns.
+STATE_TABLES = {
+    "listing_snapshot": ("listing", _text_rows(RECORD_COLUMNS)),
+    "master_snapshot": ("master", _text_rows(RECORD_COLUMNS)),
+    "cursor_state": ("cursors", "province_key string, next_page int"),
+    "enrich_checkpoint": ("attempts", _text_rows(["tax_id", *ENRICH_FIELDS])),
+}
+
+
 class Tables:
-    """The stored tables of one directory folder."""
+    """The stored tables of one directory folder.
+
+    ``earlier`` names the output folders of earlier runs, newest first.  A
+    state table comes from the first of them that holds it, else from the
+    folder itself, and is empty if no run has written it yet."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, earlier: Sequence[str] = ()):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.earlier = [run.rstrip("/") for run in earlier]
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        stored = f"{self.folder}/{name}.parquet"
+        if name not in STATE_TABLES:
+            return self.spark.read.parquet(stored)
+        written, columns = STATE_TABLES[name]
+        for path in [*(f"{run}/{written}" for run in self.earlier), stored]:
+            try:
+                return self.spark.read.parquet(path)
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+        return self.spark.createDataFrame([], columns)
 
     def pages(self) -> DataFrame:
         """Stored page fetches as delivered (copies of a page_id included)."""

@@ -63,7 +63,7 @@ def test_enrichment_by_province_adds_up(spark, data_dir):
 
     t = Tables(spark, f"{data_dir}/sf0.001")
     checkpoint = t.checkpoint()
-    e = E.enrich(t.master(), t.listing(), checkpoint, E.detail_page_fields(t.pages()))
+    e = E.enrich(t.master(), t.listing(), checkpoint, t.pages())
     per = E.province_enrichment(e)
     sums = per.agg(*[F.sum(c).alias(c) for c in per.columns if c != "province"]).first()
     progress = E.progress_counts(e, checkpoint).first()
