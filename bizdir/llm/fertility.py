@@ -8,6 +8,7 @@ about the same length. Plain rules on repeats and length come first.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -16,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizdir.llm.text import Remembered, slices
+from bizdir.llm.text import Remembered, slices, spaced_word_ids
 from bizdir.sources.store import bounded_broadcast, new_run_folder, write_table
 
 SYMBOLS = b"#*$%&|<>"
 WHITE_SPACE = " \t\n\v\f\r"
 WINDOW = 8
+COUNT = 1 << 31  # marks a number among piece ids
 LEAST_WORDS, MOST_REPEATED = 20, 30  # words; percent of them
 
 MEASURES = ("chars_per_token", "fallback_share", "entropy")
@@ -36,22 +38,24 @@ LEAST_TEXTS = 50
 
 
 @cache
-def token_counts(file: str) -> Remembered:
-    """The number of tokens of a word with a space before it."""
-    from tokenizers import Tokenizer
+def known_words(byte_file: str, piece_file: str) -> tuple[Remembered, np.ndarray]:
+    """How two vocabularies cut up a word, and which piece ids stand for a single byte.
 
-    tokenizer = Tokenizer.from_file(file)
-    return Remembered(lambda word: len(tokenizer.encode(" " + word.decode(), add_special_tokens=False).ids))
+    A word's value is a run of unsigned 32-bit integers as bytes: COUNT plus the
+    number of tokens of the word with a space before it, then its piece ids.
+    """
+    from sentencepiece import SentencePieceProcessor
+    from tokenizers import Tokenizer
 
+    tokens, model = spaced_word_ids(Tokenizer.from_file(byte_file)), SentencePieceProcessor(model_file=piece_file)
 
-@cache
-def word_pieces(file: str) -> tuple[Remembered, np.ndarray]:
-    """The piece ids of a word, as bytes, and which ids stand for a single byte."""
-    from sentencepiece import SentencePieceProcessor
+    def cut_up(words: list[bytes]) -> list[bytes]:
+        texts = [word.decode() for word in words]
+        both = zip(tokens(texts), model.encode(texts, num_threads=1), strict=True)
+        return [array("I", [COUNT + len(ids), *pieces]).tobytes() for ids, pieces in both]
 
-    model = SentencePieceProcessor(model_file=file)
     single = np.array([model.is_byte(i) for i in range(model.get_piece_size())])
-    return Remembered(lambda word: np.array(model.encode(word.decode()), np.uint32).tobytes()), single
+    return Remembered(make_all=cut_up), single
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -71,19 +75,23 @@ def repeated_words(words: list[bytes]) -> int:
     return int((np.cumsum(edges[:-1]) > 0).sum())
 
 
-def measure(text: str, counts: Remembered, pieces: Remembered, single: np.ndarray) -> tuple:
+def measure(text: str, known: Remembered, single: np.ndarray) -> tuple:
     raw = text.encode()
     words = raw.split()
     lines = [line for line in raw.split(b"\n") if line.strip()]
     chars = len(text) - sum(map(text.count, WHITE_SPACE))
     base = len(words), chars, len(raw) - len(raw.translate(None, SYMBOLS)), len(lines) - len(set(lines)), repeated_words(words)
-    if not words:
+    known.learn(words)
+    values = np.frombuffer(b"".join(map(known.__getitem__, words)), np.uint32)
+    counts = values >= COUNT
+    ids = values[~counts]
+    if not len(ids):
         return *base, 0, None, None, None
-    ids = np.frombuffer(b"".join(map(pieces.__getitem__, words)), np.uint32)
+    tokens = int((values[counts] - np.uint32(COUNT)).sum())
     _, found = np.unique(ids, return_counts=True)
     share = found / len(ids)
     entropy = float(-(share * np.log2(share)).sum())
-    return *base, len(ids), chars / sum(map(counts.__getitem__, words)), float(single[ids].mean()), entropy
+    return *base, len(ids), chars / tokens, float(single[ids].mean()), entropy
 
 
 def judge_fertility(
@@ -104,13 +112,12 @@ def judge_fertility(
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, (pieces, single) = token_counts(byte_vocabulary), word_pieces(piece_vocabulary)
+        known, single = known_words(byte_vocabulary, piece_vocabulary)
         for batch in slices(batches):
             rows = []
             for text in batch.column("text").to_pylist():
-                rows.append(measure(text, counts, pieces, single))
-                counts.trim()
-                pieces.trim()
+                rows.append(measure(text, known, single))
+                known.trim()
             types = [pa.int64()] * 6 + [pa.float64()] * 3
             columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("lang"), *columns], names)

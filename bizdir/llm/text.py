@@ -6,7 +6,7 @@ so further columns of any name never clash. A NULL text counts as an empty one.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,9 @@ SLICE_BYTES = 1 << 19
 # Words of at most this many characters are remembered, and twice so many of them.
 WORD_CHARS, WORDS_KEPT = 64, 200_000
 
+# New words worked out together.
+WORDS_AT_ONCE = 4096
+
 
 def rows_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The id and the text of each row; NULL texts become empty."""
@@ -48,13 +51,29 @@ class Remembered(dict):
     Words repeat far more often than they are new, so most texts need one
     lookup per word. Long words are not kept. A full memory is set aside between
     two texts, and only words met again move to the next one, which bounds both.
+    With ``make_all``, which takes a list of words, ``learn`` works out a text's
+    new words together, which costs less than one by one.
     """
 
-    def __init__(self, make: Callable):
+    def __init__(self, make: Callable | None = None, make_all: Callable | None = None):
         super().__init__()
-        self.make = make
+        self.make = make or (lambda word: make_all([word])[0])
+        self.make_all = make_all
         self.older: dict = {}
 
+    def learn(self, words: Iterable) -> None:
+        new = []
+        for word in set(words):
+            if word in self:
+                continue
+            if word in self.older:
+                self[word] = self.older.pop(word)
+            elif len(word) <= WORD_CHARS:
+                new.append(word)
+        for start in range(0, len(new), WORDS_AT_ONCE):
+            some = new[start : start + WORDS_AT_ONCE]
+            self.update(zip(some, self.make_all(some), strict=True))
+
     def __missing__(self, word):
         value = self.older.pop(word, None)
         if value is None:
@@ -69,6 +88,28 @@ class Remembered(dict):
             self.clear()
 
 
+def spaced_word_ids(tokenizer) -> Callable[[list[str]], list[np.ndarray]]:
+    """A function that encodes many words at once, each with a space before it.
+
+    The words hold no spaces. Byte-level vocabularies write a space as \u0120 and
+    join none to the word before it, so that sign shows where each word's ids start.
+    """
+    pieces = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+    spaced = np.array([(piece or "").startswith("\u0120") for piece in pieces])
+
+    def ids_of(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def encode(words: list[str]) -> list[np.ndarray]:
+        ids = ids_of("".join(f" {word}" for word in words))
+        starts = np.flatnonzero(spaced[ids]).tolist()
+        if len(starts) != len(words):  # a special token took in a space
+            return [ids_of(f" {word}") for word in words]
+        return [ids[a:b] for a, b in zip(starts, [*starts[1:], len(ids)], strict=True)]
+
+    return encode
+
+
 def bucket(*columns: Column, parts: int) -> Column:
     """A number from 0 to parts - 1 that follows from the columns' values alone."""
     return F.pmod(F.xxhash64(*columns), F.lit(parts)).cast("int")

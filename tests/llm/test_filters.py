@@ -76,6 +76,22 @@ def prose(rng, size):
     return " ".join(rng.choice(words) for _ in range(size)).capitalize() + "."
 
 
+def test_words_cut_up_together_equal_single_ones(tokenizers):
+    from sentencepiece import SentencePieceProcessor
+    from tokenizers import Tokenizer
+
+    byte_file, piece_file = f"{tokenizers}/byte_bpe_50k.json", f"{tokenizers}/piece_bpe_32k.model"
+    tokenizer, model = Tokenizer.from_file(byte_file), SentencePieceProcessor(model_file=piece_file)
+    words = ["can't", "a\u00a0", "\u00a0", "\u3000b", "\x00", "<|endoftext|>", "\u0120x", "\U0001f600!", "1234,5", "q" * 99]
+    known, single = fertility.known_words(byte_file, piece_file)
+    found = fertility.measure(" ".join(words * 2), known, single)
+    tokens = sum(len(tokenizer.encode(f" {w}", add_special_tokens=False).ids) for w in words)
+    pieces = [i for w in words for i in model.encode(w)]
+    assert found[5] == 2 * len(pieces)
+    assert found[6] == sum(map(len, words)) / tokens
+    assert found[7] == pytest.approx(sum(map(model.is_byte, pieces)) / len(pieces))
+
+
 def test_fertility_rejects_odd_texts_only(spark, make_docs, tokenizers):
     rng = random.Random(3)
     rows = [(i, prose(rng, 80)) for i in range(200)] + [(500, " ".join("".join(chr(rng.randrange(0x1200, 0x1300)) for _ in range(5)) for _ in range(16)))]
