@@ -16,14 +16,13 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bizdir.llm.text import Remembered, rows_of, slices
+from bizdir.llm.text import load_tokenizer, rows_of, slices, word_ids
 from bizdir.sources.store import new_run_folder
 
 BLOCK_TOKENS = 1 << 18
@@ -35,32 +34,16 @@ FREQUENT = 12
 JOINED_SPACE = re.compile(r"\s ")
 
 
-@cache
-def byte_level_tokenizer(file: str):
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(file)
-    tokenizer.encode_special_tokens = True  # a special token's name in a text is ordinary text
-    return tokenizer
-
-
-@cache
-def spaced_words(file: str) -> Remembered:
-    """The ids of a word with a space before it, as bytes."""
-    tokenizer = byte_level_tokenizer(file)
-    return Remembered(lambda w: np.array(tokenizer.encode(" " + w, add_special_tokens=False).ids, "<u4").tobytes())
-
-
 def encode(text: str, file: str) -> bytes:
     """The text's ids as little-endian unsigned 32-bit integers.
 
     Byte-level vocabularies of this kind never join a character with white space
     behind it, so a text's words can be encoded one by one.
     """
-    tokenizer = byte_level_tokenizer(file)
+    tokenizer = load_tokenizer(file)
     first, *words = [text] if JOINED_SPACE.search(text) else text.split(" ")
     start = np.array(tokenizer.encode(first, add_special_tokens=False).ids, "<u4").tobytes()
-    return start + b"".join(map(spaced_words(file).__getitem__, words))
+    return start + b"".join(map(word_ids(file, " ").__getitem__, words))
 
 
 def compress(symbols: np.ndarray, first_new: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -120,7 +103,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, id_col: str =
     id_type = pa.int32() if kind == "int" else pa.string() if kind == "string" else pa.int64()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_new = byte_level_tokenizer(tokenizer_file).get_vocab_size()
+        first_new = load_tokenizer(tokenizer_file).get_vocab_size()
         before, keys, texts, size = 0, [], [], 0
 
         def block() -> pa.RecordBatch:
@@ -134,7 +117,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, id_col: str =
         for batch in slices(batches):
             for key, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 ids = encode(text, tokenizer_file) + bytes(4)
-                spaced_words(tokenizer_file).trim()
+                word_ids(tokenizer_file, " ").trim()
                 if texts and size + len(ids) // 4 > BLOCK_TOKENS:
                     yield block()
                     before, keys, texts, size = before + size, [], [], 0

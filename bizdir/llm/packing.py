@@ -12,14 +12,13 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizdir.llm.text import Remembered, bucket, rows_of, slices
+from bizdir.llm.text import bucket, rows_of, slices, word_ids
 from bizdir.sources.store import new_run_folder, write_table
 
 PIECES = "id long, piece int, start long, length long, ids_crc32 long"
@@ -31,25 +30,11 @@ PIECES_PER_TASK = 40_000
 FREE_SHARE = 1 / 128
 
 
-@cache
-def word_ids(tokenizer_file: str) -> Remembered:
-    """The ids of single words, as little-endian unsigned 32-bit integers.
+def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int, id_col: str, text_col: str) -> DataFrame:
+    """One row per piece: its place in the document's ids, its length and its ids' CRC-32.
 
     For vocabularies that drop white space and never join two words.
     """
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True  # a special token's name in a text is ordinary text
-
-    def ids(word: str) -> bytes:
-        return np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-
-    return Remembered(ids)
-
-
-def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int, id_col: str, text_col: str) -> DataFrame:
-    """One row per piece: its place in the document's ids, its length and its ids' CRC-32."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = word_ids(tokenizer_file)

@@ -6,7 +6,10 @@ so further columns of any name never clash. A NULL text counts as an empty one.
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,14 @@ WORD_CHARS, WORDS_KEPT = 64, 200_000
 # New words worked out together.
 WORDS_AT_ONCE = 4096
 
+# Latin letters, then ASCII marks: what most words are.
+LETTERS_AND_MARKS = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([!-/:-@\[-`{-~]*)")
+
+# Byte-level vocabularies write the bytes that Latin-1 does not print as the
+# characters from U+0100 on, in order.
+UNPRINTED = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_SIGNS = {byte: 0x100 + i for i, byte in enumerate(UNPRINTED)}
+
 
 def rows_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The id and the text of each row; NULL texts become empty."""
@@ -88,6 +99,53 @@ class Remembered(dict):
             self.clear()
 
 
+@cache
+def load_tokenizer(file: str):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(file)
+    tokenizer.encode_special_tokens = True  # a special token's name in a text is ordinary text
+    return tokenizer
+
+
+def signs_of(text: str) -> str:
+    """A text's bytes as byte-level vocabularies write them; ASCII letters stay."""
+    return text.encode().decode("latin-1").translate(BYTE_SIGNS)
+
+
+@cache
+def word_ids(file: str, before: str = "") -> Remembered:
+    """The ids of a word with ``before``, a space or nothing, in front of it, as unsigned 32-bit integers.
+
+    Byte-level vocabularies part a word's letters from the marks behind it and
+    then merge each for itself. So the letters are remembered without their
+    marks and go straight to the vocabulary's merges, at a quarter of the cost.
+    """
+    tokenizer = load_tokenizer(file)
+    merges, normalizer = tokenizer.model, tokenizer.normalizer
+    sign_before = signs_of(before)
+
+    def encode(text: str) -> bytes:
+        return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def ids(word: str) -> bytes:
+        plain = LETTERS_AND_MARKS.fullmatch(word)
+        if not plain:
+            return encode(before + word)
+        letters, behind = plain.groups()
+        if behind:
+            return known[letters] + marks[behind]
+        # Normalizers compose characters and take capitals away, so small letters stay.
+        normal = normalizer.normalize_str(word) if normalizer and not word.islower() else word
+        if not normal.isalpha():  # a capital whose small form is a letter and an accent
+            return encode(before + word)
+        signs = sign_before + normal if normal.isascii() else signs_of(before + normal)
+        return array("I", [token.id for token in merges.tokenize(signs)]).tobytes()
+
+    known, marks = Remembered(ids), Remembered(encode)
+    return known
+
+
 def spaced_word_ids(tokenizer) -> Callable[[list[str]], list[np.ndarray]]:
     """A function that encodes many words at once, each with a space before it.
 
