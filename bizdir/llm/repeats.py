@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizdir.llm.spans import SpanHashes
+from bizdir.llm.spans import BASE, SpanHashes, mixed
 from bizdir.llm.text import packed_texts, rows_of, slices, unpacked
 from bizdir.sources.store import new_run_folder, write_table
 
@@ -218,9 +218,9 @@ def sort_suffixes(batches: Iterator[pa.RecordBatch], most: int = BLOCKS_SORTED)
         for at in range(0, len(blocks), most):
             some = blocks.slice(at, most)
             block, start, words = suffixes(some)
-            rest = SpanHashes(words.view(np.uint8).ravel()).of(
-                np.arange(len(words)) * words.shape[1] * 8, (np.arange(len(words)) + 1) * words.shape[1] * 8
-            )
+            rest = np.zeros(len(words), np.uint64)
+            for column in range(1, words.shape[1]):
+                rest = mixed(rest * np.uint64(BASE) + words[:, column])
             yield rows(some, block, start, start + LENGTH, words[:, 0].view(np.int64), rest.view(np.int64))
 
     held, edge = None, True  # blocks not yet sorted; whether the first of them are at the range's edge
