@@ -48,17 +48,21 @@ def page_ids(rows: DataFrame) -> DataFrame:
     return bounded_broadcast(rows.select("page_id").distinct().checkpoint(), PAGE_ID_LIMIT)
 
 
-def stored_pages(pages: DataFrame) -> DataFrame:
+def one_of_each_page(rows: DataFrame) -> DataFrame:
     """One row per page_id: copies of a delivery are identical, keep one.
 
     The key column alone tells which deliveries were repeated; only those
     are shuffled to remove copies, and all others pass straight through."""
-    repeated = page_ids(pages.groupBy("page_id").count().where("count > 1"))
-    rows = page_row(pages)
+    repeated = page_ids(rows.groupBy("page_id").count().where("count > 1"))
     copies = rows.join(repeated, "page_id", "left_semi").dropDuplicates(["page_id"])
     return rows.join(repeated, "page_id", "left_anti").unionByName(copies)
 
 
+def stored_pages(pages: DataFrame) -> DataFrame:
+    """One row per page_id, its fetch time as a timestamp."""
+    return one_of_each_page(page_row(pages))
+
+
 def _title_text(html: Column) -> Column:
     return F.regexp_extract(F.coalesce(html, F.lit("")), r"(?is)<title\b[^>]*>(.*?)</title", 1)
 
@@ -167,3 +171,23 @@ def split_valid_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
         "page_id", F.col("_reason").alias("reason")
     )
     return valid, broken
+
+
+def needed_pages(pages: DataFrame) -> DataFrame:
+    """The pages that builds and enrichments still read, each once.
+
+    Of all fetches of a listing position or a detail URL the latest ok one
+    stays or, if none is ok, the latest. Pages of any other kind all stay.
+    The choice reads no more of a page than its outcome."""
+    listing, detail = (F.col("kind").eqNullSafe(kind) for kind in ("listing", "detail"))
+    place = F.struct(
+        "kind",
+        F.when(listing, F.col("province_key")).alias("province_key"),
+        F.when(listing, F.col("page_num")).alias("page_num"),
+        F.when(detail, F.col("url")).alias("url"),
+        F.when(~listing & ~detail, F.col("page_id")).alias("page_id"),
+    )
+    ok = F.coalesce(page_outcome() == "ok", F.lit(False)).alias("ok")
+    fetches = pages.select(place.alias("place"), ok, "fetched_at", "page_id")
+    latest = fetches.groupBy("place").agg(F.max_by("page_id", F.struct("ok", "fetched_at", "page_id")).alias("page_id"))
+    return one_of_each_page(pages.select(*PAGE_COLUMNS).join(page_ids(latest), "page_id", "left_semi"))

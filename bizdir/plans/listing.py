@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bizdir.functions.fields import clean_address, is_valid_tax_id, tax_id_from_title
 from bizdir.operators import listing as L
+from bizdir.operators.history import company_versions, daily_churn
 from bizdir.operators.merge import keep_first, keep_last
 from bizdir.operators.pages import LISTING_MARKER, as_instant, ok_listing_pages
 from bizdir.operators.parse import parse_listing_pages
@@ -152,22 +153,41 @@ def approx_companies_by_province(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _ids_by_page(parsed: DataFrame) -> DataFrame:
+    """Each page copy with the distinct valid tax IDs on it."""
+    ids = F.transform("items", lambda x: tax_id_from_title(x["title"]))
+    valid = F.array_distinct(F.filter(ids, is_valid_tax_id))
+    return parsed.select("province_key", "page_num", "fetched_at", "page_id", valid.alias("ids"))
+
+
+def company_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each company's name, address and province that stored
+    listing pages have shown, with when it was first and last seen."""
+    parsed = L.distinct_pages(parsed_listing_pages(Tables(spark, folder).pages()))
+    sightings = L.page_items(L.first_per_tax_id(parsed)).select(
+        "tax_id",
+        "name",
+        clean_address(F.col("address_text")).alias("address"),
+        F.coalesce("province_key", F.lit("")).alias("province_key"),
+        "fetched_at",
+        "page_id",
+    )
+    return company_versions(sightings).select(
+        "tax_id", "version", "name", "address", "province_key", "first_seen", "last_seen", "sightings"
+    )
+
+
+def listing_churn_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies that appeared on or vanished from each province's latest
+    listing copies, per day."""
+    return daily_churn(_ids_by_page(L.distinct_pages(parsed_listing_pages(Tables(spark, folder).pages()))))
+
+
 def listing_page_changes(spark: SparkSession, folder: str) -> DataFrame:
     """For pages stored usable more than once: tax IDs that appeared or
     vanished between the first and the last copy."""
     parsed = L.distinct_pages(parsed_listing_pages(Tables(spark, folder).pages()))
-    ids = F.array_distinct(
-        F.transform(
-            F.filter(
-                F.transform("items", lambda x: x.withField("tax_id", tax_id_from_title(x["title"]))),
-                lambda x: is_valid_tax_id(x["tax_id"]),
-            ),
-            lambda x: x["tax_id"],
-        )
-    )
-    pages = parsed.select(
-        "province_key", "page_num", "fetched_at", "page_id", ids.alias("ids")
-    )
+    pages = _ids_by_page(parsed)
     order = F.struct("fetched_at", "page_id")
     copies = pages.groupBy("province_key", "page_num").agg(
         F.count(F.lit(1)).alias("copies"),

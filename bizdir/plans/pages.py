@@ -30,6 +30,14 @@ def stored_pages(spark: SparkSession, folder: str) -> DataFrame:
     return P.stored_pages(Tables(spark, folder).pages())
 
 
+def compact_page_store(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The page store without replaced copies and repeated bad fetches.
+
+    It is written as a table of its own under ``out``; the full store stays."""
+    out = out or new_run_folder(spark, "compact_page_store")
+    return write_table(P.needed_pages(Tables(spark, folder).pages()), f"{out}/crawl_pages.parquet")
+
+
 def validate_pages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Rows that break the page schema, with the first broken rule.
 
