@@ -14,7 +14,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizdir.llm.text import Remembered, slices, spaced_word_ids
@@ -28,9 +28,10 @@ LEAST_WORDS, MOST_REPEATED = 20, 30  # words; percent of them
 
 MEASURES = ("chars_per_token", "fallback_share", "entropy")
 
-# A band reaches this many times as far from the median as the outer quantiles do,
-# and a measure has this much room at least.
-QUANTILES, TIMES = (0.05, 0.5, 0.95), 4.0
+# A band has the centre of the shortest interval that holds half of the texts, which
+# stays among the usual ones while fewer than half are odd. It reaches TIMES as far as
+# that interval, and a measure has this much room at least.
+STEPS, TIMES = 20, 5.0
 ROOM = {"chars_per_token": 0.2, "fallback_share": 0.05, "entropy": 0.3}
 
 # Groups of fewer texts reject nothing.
@@ -94,6 +95,29 @@ def measure(text: str, known: Remembered, single: np.ndarray) -> tuple:
     return *base, len(ids), chars / tokens, float(single[ids].mean()), entropy
 
 
+def shortest_half(levels: Column) -> Column:
+    """centre and reach (half the width) of the shortest interval between two of STEPS + 1 even quantiles that holds half of all."""
+
+    def interval(i: int) -> Column:
+        low, high = levels[i], levels[i + STEPS // 2]
+        return F.struct(((high - low) / 2).alias("reach"), ((high + low) / 2).alias("centre"))
+
+    return F.array_min(F.array(*map(interval, range(STEPS - STEPS // 2 + 1))))
+
+
+def usual_levels(measured: DataFrame) -> DataFrame:
+    """For each lang and size_class the shortest half of each measure. Copies of a text count once."""
+    quantiles = [i / STEPS for i in range(STEPS + 1)]
+    return (
+        measured.where("NOT base_failed")
+        .select("lang", "size_class", *MEASURES)
+        .distinct()
+        .groupBy("lang", "size_class")
+        .agg(F.count("*").alias("n"), *(F.percentile_approx(m, quantiles).alias(m) for m in MEASURES))
+        .select("lang", "size_class", "n", *(shortest_half(F.col(m)).alias(f"{m}_usual") for m in MEASURES))
+    )
+
+
 def judge_fertility(
     spark: SparkSession,
     docs: DataFrame,
@@ -140,18 +164,11 @@ def judge_fertility(
         .withColumn("size_class", F.floor(F.log2(F.greatest("n_pieces", F.lit(1)))).cast("int")),
         f"{new_run_folder(spark, 'fertility')}/measured",
     )
-    bands = (
-        measured.where("NOT base_failed")
-        .groupBy("lang", "size_class")
-        .agg(F.count("*").alias("n"), *(F.percentile_approx(m, list(QUANTILES)).alias(f"{m}_at") for m in MEASURES))
-        .where(F.col("n") >= LEAST_TEXTS)
-        .drop("n")
-    )
+    bands = usual_levels(measured).where(F.col("n") >= LEAST_TEXTS).drop("n")
     inside = F.lit(True)
     for name in MEASURES:
-        low, middle, high = (F.col(f"{name}_at")[i] for i in range(3))
-        inside &= F.col(name) >= middle - F.greatest(TIMES * (middle - low), F.lit(ROOM[name]))
-        inside &= F.col(name) <= middle + F.greatest(TIMES * (high - middle), F.lit(ROOM[name]))
+        usual = F.col(f"{name}_usual")
+        inside &= F.abs(F.col(name) - usual["centre"]) <= F.greatest(TIMES * usual["reach"], F.lit(ROOM[name]))
     return measured.join(bounded_broadcast(bands), ["lang", "size_class"], "left").select(
         F.col("id").alias(id_col),
         *longs[:5],

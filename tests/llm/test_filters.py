@@ -104,6 +104,16 @@ def test_fertility_rejects_odd_texts_only(spark, make_docs, tokenizers):
     assert (lines.n_words, lines.word_chars, lines.n_dup_lines, lines.n_repeat_words) == (90, 330, 29, 90)
 
 
+def test_many_odd_texts_do_not_widen_the_bands(spark, make_docs, tokenizers):
+    """A third of all texts, invented here, have marks behind every word; all are of one length class."""
+    rng = random.Random(8)
+    rows = [(i, prose(rng, 80)) for i in range(200)]
+    rows += [(i, " ".join(word + rng.choice(["###", "$$$"]) for word in prose(rng, 40).split())) for i in range(200, 300)]
+    files = f"{tokenizers}/byte_bpe_50k.json", f"{tokenizers}/piece_bpe_32k.model"
+    found = fertility.judge_fertility(spark, make_docs(rows, "lang string, key int"), *files).where("NOT base_failed").collect()
+    assert len(found) == 300 and {r.doc_id for r in found if r.kept} == set(range(200))
+
+
 def test_quality_model_is_a_distribution(spark, make_docs):
     rng = random.Random(4)
     from bizdir.llm.text import packed_texts
