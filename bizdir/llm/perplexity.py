@@ -1,100 +1,110 @@
-"""Keeping documents that read like trusted text, by an n-gram language model.
-
-The model is an interpolated modified Kneser-Ney model of four symbols. Texts are
-read as 32 symbols: a space, a to z, any capital, any other letter, a digit, any
-further character, and one mark in place of a space and a word that repeats the
-one before. Ordinary prose of any Latin-script language has low perplexity under
-a model of trusted prose; stray symbols, shouting, tables and repeated words have
-a high one. 32^4 n-grams are all there can be, so the finished model is an
-array of 4 MB whatever the size of the corpus.
+"""Keeping documents that read like trusted text, by an n-gram language model of words.
+
+The model is an interpolated modified Kneser-Ney model of word pairs. A word is what
+stands between white space, with its capitals and marks. One that repeats the word
+before counts as unknown, and so does a word that trusted text never has.
+
+Trusted documents fall into two halves. Each half trains a model, and a document is
+scored by the model of the half it isn't in, so that trusted ones are as new to their
+model as all others.
+
+A document's log probability is a sum of one value for each of its words and word
+pairs that the model has. Documents are read in chunks. A chunk's words and pairs,
+each with the documents that hold it, go to the shards of the model that know them,
+and what comes back is each document's sum. So neither the model nor a common word
+has to fit into one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizdir.llm.spans import SpanHashes
-from bizdir.llm.text import packed_texts, slices, unpacked
+from bizdir.llm.text import bucket, packed_texts, slices, unpacked
 from bizdir.sources.store import bounded_broadcast, new_run_folder, write_table
 
-ORDER, BITS = 4, 5
-CAPITAL, LETTER, DIGIT, OTHER, REPEATED = 27, 28, 29, 30, 31
-SKIPPED = 255
+SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r "))
+
+# Words and pairs are known by codes of this many bits. A pair's code is that of its
+# second word combined with that of its first, turned by TURN bits.
+CODE_BITS, TURN = 48, 17
+EDGE = 1  # the code of the place before and behind a text
+
+# Changes the codes of the second model, so that both share their shards.
+OTHER_MODEL = 0x5BD1E995A3C7
+
+# Bytes of text in a chunk, and to each shard of the model; shards there are at least.
+CHUNK_BYTES, LEAST_SHARDS = 1 << 23, 64
 
 # A document is rejected when its log perplexity exceeds the median of trusted
 # documents in its language by more than TIMES the excess at their quantile HIGH.
-HIGH, TIMES = 0.95, 4.0
+HIGH, TIMES = 0.95, 2.5
 
-# Chance moves the mean over few characters more, with the root of their number,
-# so the excess of texts below this many characters counts for less.
-FULL_LENGTH = 500
+# Chance moves the mean over few words more, with the root of their number,
+# so the excess of texts below this many words counts for less.
+FULL_LENGTH = 100
 
 # Languages with fewer trusted documents are judged by those of all languages.
 LEAST_TRUSTED = 50
 
 
-def symbol_table() -> np.ndarray:
-    """The symbol of each UTF-8 byte; bytes that continue a character are skipped."""
-    table = np.full(256, OTHER, np.uint8)
-    table[[9, 10, 11, 12, 13, 32]] = 0
-    table[ord("a") : ord("z") + 1] = np.arange(1, 27)
-    table[ord("A") : ord("Z") + 1] = CAPITAL
-    table[ord("0") : ord("9") + 1] = DIGIT
-    table[0x80:0xC0] = SKIPPED
-    table[0xC0:] = LETTER
-    return table
+def code_of(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - CODE_BITS)).astype(np.int64)
 
 
-SYMBOLS = symbol_table()
+def pair_code(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    turned = ((first << TURN) & ((1 << CODE_BITS) - 1)) | (first >> (CODE_BITS - TURN))
+    return turned ^ second
 
 
-def grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The code of the n-gram that ends at each character, and where each text's codes end.
+def word_pairs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each pair of neighbours its text's number and both words' codes; then each text's number of words.
 
-    Every text begins after spaces, so no n-gram spans two texts.
+    A text's first word follows an edge, and an edge follows its last, so no
+    pair spans two texts. Repeated words are counted but in no pair.
     """
-    gap = b" " * (ORDER - 1)
-    data = np.frombuffer(gap + gap.join(texts), np.uint8)
-    symbols = SYMBOLS[data]
-    edges = np.flatnonzero(np.diff(np.concatenate([[0], symbols != 0, [0]]).astype(np.int8)))
+    data = np.frombuffer(b" " + b" ".join(texts) + b" ", np.uint8)
+    edges = np.flatnonzero(np.diff(SPACE[data].astype(np.int8))) + 1
     starts, ends = edges[::2], edges[1::2]
-    stops = np.cumsum([len(t) + len(gap) for t in texts])
-    if len(starts):
-        words = SpanHashes(data).of(starts, ends)
-        text_of = np.searchsorted(stops, starts, side="right")
-        again = np.concatenate([[False], (words[1:] == words[:-1]) & (text_of[1:] == text_of[:-1])])
-        inside = np.zeros(len(data) + 1, np.int8)
-        inside[starts[again] - 1] = 1  # with the space before
-        inside[ends[again]] -= 1
-        symbols = np.where(np.cumsum(inside[:-1]) > 0, SKIPPED, symbols)
-        symbols[starts[again]] = REPEATED
-    used = symbols != SKIPPED
-    own = np.ones(len(data), bool)
-    own[(np.concatenate([[0], stops[:-1]])[:, None] + np.arange(len(gap))).ravel()] = False
-    symbols = symbols[used].astype(np.int32)
-    codes = symbols.copy()
-    for back in range(1, ORDER):
-        codes[back:] |= symbols[:-back] << (BITS * back)
-    own = own[used]
-    return codes[own], np.cumsum(own)[np.cumsum(used)[stops - 1] - 1]
-
-
-def count_grams(packed: DataFrame) -> DataFrame:
-    """gram and its count over all texts; each task adds up its own first."""
+    words = code_of(SpanHashes(data).of(starts, ends))
+    text_of = np.searchsorted(np.cumsum([len(text) + 1 for text in texts]), starts, side="left")
+    sizes = np.bincount(text_of, minlength=len(texts))
+    new = np.ones(len(words), bool)
+    new[1:] = (words[1:] != words[:-1]) | (text_of[1:] != text_of[:-1])
+    words, text_of = words[new], text_of[new]
+    held = np.bincount(text_of, minlength=len(texts))
+    line = np.full(len(words) + np.count_nonzero(held) + 1, EDGE, np.int64)
+    line[np.arange(len(words)) + np.cumsum(held > 0)[text_of]] = words
+    return np.repeat(np.arange(len(texts)), held + (held > 0)), line[:-1], line[1:], sizes
+
+
+def count_pairs(packed: DataFrame) -> DataFrame:
+    """model, first, second and n: how often each pair stands in the model's texts."""
+    names = ["model", "first", "second", "n"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << (BITS * ORDER), np.int64)
         for batch in slices(batches, "packed"):
-            total += np.bincount(grams(unpacked(batch.column("packed")))[0], minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["gram", "n"])
-
-    return packed.select("packed").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+            text, first, second, _ = word_pairs(unpacked(batch.column("packed")))
+            model = batch.column("model").to_numpy()[text]
+            for number in (0, 1):
+                own = np.flatnonzero(model == number)
+                _, at, n = np.unique(pair_code(first[own], second[own]), return_index=True, return_counts=True)
+                columns = np.full(len(n), number), first[own][at], second[own][at], n
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+
+    return (
+        packed.select("model", "packed")
+        .mapInArrow(count, ", ".join(f"{name} long" for name in names))
+        .groupBy("model", "first", "second")
+        .agg(F.sum("n").alias("n"))
+    )
 
 
 def discounts(counts: DataFrame) -> list[float]:
@@ -107,67 +117,186 @@ def discounts(counts: DataFrame) -> list[float]:
     return [min(max(d, 0.1), k - 0.1) for k, d in enumerate(found, 1)]
 
 
-def train(spark: SparkSession, counts: DataFrame, folder: str) -> np.ndarray:
-    """The log probability of the last symbol of every possible n-gram after the others.
+def discount(n: Column, taken: list[float]) -> Column:
+    return F.when(n == 1, taken[0]).when(n == 2, taken[1]).otherwise(taken[2])
 
-    From single symbols up, the counts of each order are joined with the totals
-    of their contexts and with the probabilities of the order below. Lower
-    orders count how many different symbols an n-gram follows.
-    """
-    orders = [counts]
-    for order in range(ORDER - 1, 0, -1):
-        shorter = F.col("gram").bitwiseAND((1 << (BITS * order)) - 1)
-        orders.append(orders[-1].groupBy(shorter.alias("gram")).agg(F.count("*").alias("n")))
-    below = spark.range(1).select(F.col("id").alias("gram"), F.lit(1 / (1 << BITS)).alias("p"))
-    for order, seen in enumerate(reversed(orders), 1):
-        taken = discounts(seen)
-        discount = F.when(F.col("n") == 1, taken[0]).when(F.col("n") == 2, taken[1]).otherwise(taken[2])
-        context = F.shiftright("gram", BITS)
-        totals = seen.groupBy(context.alias("context")).agg(
-            F.sum("n").alias("total"), (F.sum(discount) / F.sum("n")).alias("left_over")
-        )
-        every = spark.range(1 << (BITS * order)).select(F.col("id").alias("gram"))
-        joined = (
-            every.join(seen.select("gram", "n", discount.alias("discount")), "gram", "left")
-            .withColumn("context", context)
-            .withColumn("shorter", F.col("gram").bitwiseAND((1 << (BITS * (order - 1))) - 1))
-            .join(totals, "context", "left")
-            .join(below.select(F.col("gram").alias("shorter"), F.col("p").alias("p_below")), "shorter")
-        )
-        own = F.coalesce((F.col("n") - F.col("discount")) / F.col("total"), F.lit(0.0))
-        below = write_table(
-            joined.select("gram", (own + F.coalesce("left_over", F.lit(1.0)) * F.col("p_below")).alias("p")),
-            f"{folder}/order-{order}",
-        )
-    table = below.select("gram", F.log("p").cast("float").alias("logp")).toArrow()
-    model = np.zeros(1 << (BITS * ORDER), np.float32)
-    model[table.column("gram").to_numpy()] = table.column("logp").to_numpy()
-    return model
 
+def pair_code_of(first: Column, second: Column) -> Column:
+    """``pair_code`` of two columns."""
+    turned = F.shiftleft(first, TURN).bitwiseAND(F.lit((1 << CODE_BITS) - 1)).bitwiseOR(F.shiftright(first, CODE_BITS - TURN))
+    return turned.bitwiseXOR(second)
 
-def score(spark: SparkSession, docs: DataFrame, model: np.ndarray, id_col: str, text_col: str, lang_col: str) -> DataFrame:
-    """id, lang, n_symbols and log_perplexity (mean per character; NULL for a text without any)."""
-    shared = spark.sparkContext.broadcast(model)
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            codes, stops = grams([t.encode() for t in batch.column("text").to_pylist()])
-            sums = np.concatenate([[0.0], np.cumsum(shared.value[codes], dtype=np.float64)])
-            starts = np.concatenate([[0], stops[:-1]])
-            sizes = stops - starts
-            mean = (sums[starts] - sums[stops]) / np.maximum(sizes, 1)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("lang"), pa.array(sizes), pa.array(mean, mask=sizes == 0)],
-                ["id", "lang", "n_symbols", "log_perplexity"],
-            )
+def train(pairs: DataFrame, folder: str) -> tuple[DataFrame, dict[int, float]]:
+    """The value of each word and pair (columns code and value), and each model's log probability of an unknown word.
+
+    A text's log probability is that of as many unknown words, plus the values
+    of its words and pairs that the model has. A word's value covers its own
+    probability and, as each word also stands before another, what its pairs
+    leave over for words that never follow it. A pair's value is what it adds.
+    A pair seen once may be chance: all of its count is left over, and it has no
+    value of its own.
+    """
+    taken = [1.0, *discounts(pairs)[1:]]
+    before = pairs.groupBy("model", F.col("first").alias("word")).agg(
+        F.sum("n").alias("total"), (F.sum(discount(F.col("n"), taken)) / F.sum("n")).alias("left_over")
+    )
+    # A word alone counts by how many different words it follows.
+    follows = pairs.groupBy("model", F.col("second").alias("word")).agg(F.count("*").alias("n"))
+    follows = write_table(follows.join(before, ["model", "word"]), f"{folder}/follows")
+    own = discounts(follows)
+    sizes = follows.groupBy("model").agg(
+        F.sum("n").alias("n"), F.sum(discount(F.col("n"), own)).alias("left"), F.count("*").alias("words")
+    )
+    unknown, chance = {}, F.lit(None).cast("double")
+    for model, n, left, words in sizes.collect():  # two rows
+        share = left / n / (words + 1)
+        unknown[model] = float(np.log(share))
+        chance = F.when(F.col("model") == model, (F.col("n") - discount(F.col("n"), own)) / n + share).otherwise(chance)
+    words = write_table(follows.select("model", "word", "total", "left_over", chance.alias("p")), f"{folder}/words")
+    firsts = bounded_broadcast(words.select("model", F.col("word").alias("first"), "total", "left_over"))
+    seconds = bounded_broadcast(words.select("model", F.col("word").alias("second"), "p"))
+    after_it = (F.col("n") - discount(F.col("n"), taken)) / F.col("total")
+    added = F.log1p(after_it / (F.col("left_over") * F.col("p")))
+    log_unknown = F.when(F.col("model") == 0, unknown.get(0, 0.0)).otherwise(unknown.get(1, 0.0))
+    values = words.select("model", F.col("word").alias("code"), (F.log("p") + F.log("left_over") - log_unknown).alias("value"))
+    values = values.union(
+        pairs.where("n > 1")
+        .join(firsts, ["model", "first"])
+        .join(seconds, ["model", "second"])
+        .select("model", pair_code_of(F.col("first"), F.col("second")), added)
+    )
+    code = F.when(F.col("model") == 0, F.col("code")).otherwise(F.col("code").bitwiseXOR(F.lit(OTHER_MODEL)))
+    return values.select(code.alias("code"), "value"), unknown
+
+
+def squeezed(*columns: np.ndarray) -> bytes:
+    """Columns of whole numbers as compressed bytes, those of equal weight side by side."""
+    planes = [column.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes() for column in columns]
+    sizes = np.array([len(columns), *map(len, columns)], "<i8").tobytes()
+    return zstandard.ZstdCompressor(level=1).compress(sizes + b"".join(planes))
+
+
+def unsqueezed(data: bytes) -> list[np.ndarray]:
+    raw = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    count = int(raw[:8].view("<i8")[0])
+    sizes = raw[8 : 8 * (count + 1)].view("<i8")
+    ends = 8 * (count + 1 + np.cumsum(sizes))
+    parts = [raw[end - 8 * size : end] for size, end in zip(sizes, ends, strict=True)]
+    return [np.ascontiguousarray(part.reshape(8, -1).T).view("<i8").ravel() for part in parts]
+
+
+def asker(shards: int) -> Callable:
+    """Turns documents into one row per chunk and shard, and one per chunk that names its documents."""
+
+    def rows_of(number: int, some: list[tuple]) -> pa.RecordBatch:
+        batches, texts, codes, sizes = zip(*some, strict=True)
+        starts = np.cumsum([0, *(len(size) for size in sizes)])
+        text = np.concatenate([t + start for t, start in zip(texts, starts, strict=False)])
+        code = np.concatenate(codes)
+        order = np.lexsort((text, code))
+        text, code = text[order], code[order]
+        new = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(code, prepend=-1) != 0))
+        n, text, code = np.diff(new, append=len(code)), text[new], code[new]
+        shard = ((code >> (CODE_BITS // 2)) * shards) >> (CODE_BITS // 2)
+        cuts = np.searchsorted(shard, np.arange(shards + 1))
+        asked = []
+        for start, stop in zip(cuts[:-1], cuts[1:], strict=True):
+            first = np.flatnonzero(np.diff(code[start:stop], prepend=-1))
+            steps, held = np.diff(code[start:stop][first], prepend=0), np.diff(first, append=stop - start)
+            asked.append(squeezed(steps, held, text[start:stop], n[start:stop]))
+        table = pa.Table.from_batches(batches)
+
+        def once(values: pa.Array) -> pa.Array:
+            """A list column that only the first row fills."""
+            return pa.ListArray.from_arrays(pa.array([0, *[len(values)] * (shards)], pa.int32()), values)
+
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array(np.full(shards, number)),
+                pa.array(np.arange(shards)),
+                pa.array(asked, pa.binary()),
+                *(once(pa.concat_arrays(table.column(name).chunks)) for name in ("id", "lang", "model")),
+                once(pa.array(np.concatenate(sizes))),
+            ],
+            ["chunk", "shard", "asked", "id", "lang", "model", "n_words"],
+        )
 
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, some, size = TaskContext.get().partitionId() << 32, [], 0
+        for batch in slices(batches):
+            raw = [text.encode() for text in batch.column("text").to_pylist()]
+            text, first, word, sizes = word_pairs(raw)
+            other = np.where(batch.column("model").to_numpy()[text] == 1, OTHER_MODEL, 0)
+            some.append((batch.select(["id", "lang", "model"]), np.tile(text, 2), np.concatenate([word ^ other, pair_code(first, word) ^ other]), sizes))
+            size += sum(map(len, raw))
+            if size >= CHUNK_BYTES:
+                yield rows_of(number, some)
+                number, some, size = number + 1, [], 0
+        if some:
+            yield rows_of(number, some)
+
+    return ask
+
+
+def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+    """Replaces what chunks ask of a shard by the sums of its documents."""
+    order = np.argsort(known.column("code").to_numpy())
+    codes = np.append(known.column("code").to_numpy()[order], np.int64(1) << CODE_BITS)
+    values = np.append(known.column("value").to_numpy()[order], 0.0)
+    sums = []
+    for data in asked.column("asked").to_pylist():
+        steps, held, text, n = unsqueezed(data)
+        wanted = np.cumsum(steps)
+        at = np.searchsorted(codes, wanted)
+        found = np.repeat(np.where(codes[at] == wanted, values[at], 0.0), held) * n
+        total = np.bincount(text, weights=found)
+        some = np.flatnonzero(total)
+        sums.append(squeezed(some, total[some].view(np.int64)))
+    at = asked.column_names.index("asked")
+    return asked.set_column(at, "asked", pa.array(sums, pa.binary())).drop_columns(["shard"])
+
+
+def add_up(rows: pa.Table) -> pa.Table:
+    """The documents of one chunk with the sums of all shards."""
+    columns = {name: pa.concat_arrays([c.flatten() for c in rows.column(name).chunks]) for name in ("id", "lang", "model", "n_words")}
+    total = np.zeros(len(columns["id"]))
+    for data in rows.column("asked").to_pylist():
+        text, sums = unsqueezed(data)
+        total[text] += sums.view(np.float64)
+    return pa.table({**columns, "value": total})
+
+
+def score(docs: DataFrame, values: DataFrame, unknown: dict[int, float], id_col: str, text_col: str, lang_col: str) -> DataFrame:
+    """id, lang, n_words and log_perplexity (mean per word and the text's end; NULL for a text without words)."""
     kind = docs.schema[id_col].dataType.simpleString()
+    model = F.lit(next(iter(unknown), 0)) if len(unknown) < 2 else half(docs[id_col])
     rows = docs.select(
         docs[id_col].alias("id"),
         F.coalesce(docs[lang_col].cast("string"), F.lit("")).alias("lang"),
+        model.cast("long").alias("model"),
         F.coalesce(docs[text_col], F.lit("")).alias("text"),
     )
-    return rows.mapInArrow(scan, f"id {kind}, lang string, n_symbols long, log_perplexity double")
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(LEAST_SHARDS, -(-size // CHUNK_BYTES))
+    lists = f"id array<{kind}>, lang array<string>, model array<long>, n_words array<long>"
+    asked = rows.mapInArrow(asker(shards), f"chunk long, shard long, asked binary, {lists}")
+    shard = F.shiftright(F.shiftright("code", CODE_BITS // 2) * F.lit(shards), CODE_BITS // 2).cast("long")
+    scored = (
+        asked.groupBy("shard")
+        .cogroup(values.withColumn("shard", shard).groupBy("shard"))
+        .applyInArrow(answer, f"chunk long, asked binary, {lists}")
+        .groupBy("chunk")
+        .applyInArrow(add_up, f"id {kind}, lang string, model long, n_words long, value double")
+    )
+    log_unknown = F.when(F.col("model") == 0, unknown.get(0, 0.0)).otherwise(unknown.get(1, 0.0))
+    mean = -(F.col("value") / (F.col("n_words") + 1) + log_unknown)
+    return scored.select("id", "lang", "n_words", F.when(F.col("n_words") > 0, mean).alias("log_perplexity"))
+
+
+def half(key: Column) -> Column:
+    """Which half a document is in; the model of that number is trained on the other half."""
+    return bucket(key, parts=2)
 
 
 def with_level(rows: DataFrame, name: str, value: Column, quantile: float) -> DataFrame:
@@ -192,9 +321,9 @@ def judge_quality(
     """Each document with its perplexity under a model of trusted text, and whether it is kept.
 
     ``labels`` has the id, quality and toxic; trusted are documents labelled
-    quality 1 and never toxic 1 or quality 0. All of them train the model.
-    Columns: the id, lang ('' for NULL), n_symbols, perplexity, threshold, kept.
-    Texts without characters have no perplexity and are not kept. Without
+    quality 1 and never toxic 1 or quality 0. All of them train the models.
+    Columns: the id, lang ('' for NULL), n_words, perplexity, threshold, kept.
+    Texts without words have no perplexity and are not kept. Without
     trusted documents there is no threshold and all other texts are kept.
     Rows of a repeated id are judged each for itself.
     """
@@ -206,19 +335,19 @@ def judge_quality(
         .select("id")
     )
     texts = packed_texts(docs, id_col, text_col).join(trusted, "id", "left_semi")
-    counts = write_table(count_grams(texts), f"{folder}/counts")
-    scored = write_table(
-        score(spark, docs, train(spark, counts, folder), id_col, text_col, lang_col), f"{folder}/scored"
-    )
+    texts = texts.withColumn("model", (1 - half(F.col("id"))).cast("long"))
+    pairs = write_table(count_pairs(texts), f"{folder}/pairs")
+    values, unknown = train(pairs, folder)
+    scored = write_table(score(docs, values, unknown, id_col, text_col, lang_col), f"{folder}/scored")
     rows = scored.join(trusted.withColumn("trusted", F.lit(True)), "id", "left")
-    weight = F.sqrt(F.least(F.lit(1.0), F.greatest("n_symbols", F.lit(1)) / FULL_LENGTH))
+    weight = F.sqrt(F.least(F.lit(1.0), F.greatest("n_words", F.lit(1)) / FULL_LENGTH))
     rows = with_level(rows, "middle", F.col("log_perplexity"), 0.5)
     rows = with_level(rows, "high", weight * (F.col("log_perplexity") - F.col("middle")), HIGH)
     threshold = F.exp(F.col("middle") + TIMES * F.col("high") / weight)
     return rows.select(
         F.col("id").alias(id_col),
         "lang",
-        "n_symbols",
+        "n_words",
         F.exp("log_perplexity").alias("perplexity"),
         threshold.alias("threshold"),
         (F.col("log_perplexity").isNotNull() & F.coalesce(F.exp("log_perplexity") <= threshold, F.lit(True))).alias("kept"),

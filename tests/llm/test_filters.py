@@ -115,20 +115,40 @@ def test_many_odd_texts_do_not_widen_the_bands(spark, make_docs, tokenizers):
 
 
 def test_quality_model_is_a_distribution(spark, make_docs):
+    """After each word, the chances of all words and of an unknown one add up to 1."""
     rng = random.Random(4)
     from bizdir.llm.text import packed_texts
     from bizdir.sources.store import new_run_folder
 
     folder = new_run_folder(spark, "test")
-    docs = make_docs([(i, prose(rng, 40)) for i in range(50)])
-    model = perplexity.train(spark, perplexity.count_grams(packed_texts(docs, "doc_id", "text")), folder)
-    assert np.allclose(np.exp(model.astype(float)).reshape(-1, 32).sum(1), 1, atol=1e-4)
-
-
-def test_symbols_never_span_texts():
-    codes, stops = perplexity.grams([b"ab ab cd", b"", b"cd \xc3\xa9X1!"])
-    assert stops.tolist() == [6, 6, 13] and len(codes) == 13
-    assert codes[0] == 1 and codes[6] == 3 and codes[2] & 31 == perplexity.REPEATED
+    texts = packed_texts(make_docs([(i, prose(rng, 40)) for i in range(50)]), "doc_id", "text").selectExpr("*", "id % 2 AS model")
+    pairs = perplexity.count_pairs(texts)
+    values, unknown = perplexity.train(pairs, folder)
+    for model in (0, 1):
+        value = {r.code ^ (perplexity.OTHER_MODEL if model else 0): r.value for r in values.collect()}
+        left_over = {r.word: r.left_over for r in spark.read.parquet(f"{folder}/words").where(f"model = {model}").collect()}
+        for word, left in left_over.items():
+            # A word's value also holds what the pairs behind it leave over.
+            after = [value[w] - np.log(left_over[w]) + value.get(perplexity.pair_code(word, w), 0) for w in left_over]
+            assert left * np.exp(unknown[model]) * (1 + np.exp(after).sum()) == pytest.approx(1)
+
+
+def test_word_pairs_never_span_texts():
+    text, first, second, sizes = perplexity.word_pairs([b"ab ab cd", b"", b" cd\n\xc3\xa9X1! ", b"  "])
+    assert sizes.tolist() == [2 + 1, 0, 2, 0] and text.tolist() == [0, 0, 0, 2, 2, 2]
+    assert first[[0, 3]].tolist() == second[[2, 5]].tolist() == [perplexity.EDGE] * 2
+    assert second[1] == second[3] and (first[1:3] == second[:2]).all() and len(set(perplexity.pair_code(first, second).tolist())) == 6
+
+
+def test_quality_knows_words(spark, make_docs):
+    """The letters of invented clean prose, dealt anew, give words that trusted text never has."""
+    rng = random.Random(9)
+    rows = [(i, prose(rng, 80)) for i in range(120)]
+    swapped = str.maketrans("aeioutnrs", "eioautrsn"[:9])
+    rows += [(200 + i, prose(rng, 80).translate(swapped)) for i in range(20)]
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(100)], "doc_id long, quality int, toxic int")
+    found = perplexity.judge_quality(spark, make_docs(rows, "lang string, key int"), labels)
+    assert {r.doc_id for r in found.where("kept").collect()} == set(range(120))
 
 
 def test_quality_keeps_prose(spark, make_docs):
