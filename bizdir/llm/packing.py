@@ -115,13 +115,14 @@ def pack_pieces(spark: SparkSession, pieces: DataFrame, capacity: int, folder: s
 
     Tasks pack equal shares of the pieces, dealt by a hash of their key. What
     lies in sequences with much free space after that is packed again by fewer
-    tasks, until one task is left for the rest.
+    tasks, until one task is left for the rest or packing again saves next to
+    nothing, as with many pieces just above half a sequence.
     """
     left = pieces.where(F.col("length") < capacity)
     whole = pieces.where(F.col("length") >= capacity)
     own = -1 - F.monotonically_increasing_id()  # below zero, where no shared sequence is
     done = [whole.select("*", own.alias("sequence_id"), F.lit(0).cast("long").alias("offset"))]
-    count, level, last = left.count(), 0, False
+    count, level, last, before = left.count(), 0, False, None
     while count and not last:
         parts = -(-count // PIECES_PER_TASK)
         last = parts == 1
@@ -133,6 +134,11 @@ def pack_pieces(spark: SparkSession, pieces: DataFrame, capacity: int, folder: s
             .applyInArrow(placer(capacity, level, last), f"{PLACED}, settled boolean"),
             f"{folder}/placed-{level}",
         )
+        begins = placed.where("offset = 0")  # one row per sequence
+        if before is not None and begins.count() > before * (1 - FREE_SHARE):
+            done.append(placed.drop("settled"))
+            break
+        before = begins.where("NOT settled").count()
         done.append(placed.where("settled").drop("settled"))
         left = placed.where("NOT settled").drop("settled", "sequence_id", "offset")
         count, level = left.count(), level + 1

@@ -76,6 +76,18 @@ def test_sum_of_squares_takes_the_best_place():
         gaps[chosen] -= length
 
 
+def test_pieces_that_never_fit_together_are_settled(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PIECES_PER_TASK", 100)
+    from bizdir.sources.store import new_run_folder
+
+    rounds = []
+    write = packing.write_table
+    monkeypatch.setattr(packing, "write_table", lambda *a: rounds.append(a) or (write(*a) if len(rounds) < 9 else pytest.fail("no end")))
+    pieces = spark.range(500).selectExpr("id", "0 AS piece", "0L AS start", "55L AS length", "0L AS ids_crc32")
+    placed = packing.pack_pieces(spark, pieces, 100, new_run_folder(spark, "test")).collect()
+    assert len({r.sequence_id for r in placed}) == len({r.id for r in placed}) == len(placed) == 500
+
+
 def test_stored_tokens_round_trip(spark, make_docs, tokenizers, tmp_path):
     file = f"{tokenizers}/byte_bpe_50k.json"
     rows = list(enumerate(TEXTS))
