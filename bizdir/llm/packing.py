@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from bizdir.llm.text import bucket, rows_of, slices, word_ids
 from bizdir.sources.store import new_run_folder, write_table
 
-PIECES = "id long, piece int, start long, length long, ids_crc32 long"
-PLACED = f"{PIECES}, sequence_id long, offset long"
+PIECES = "id long, piece int, start long, length long, ids array<int>"
+PLACED = "row long, length long, order long, sequence_id long, offset long"
 
 # Pieces that one task places, and the share of a sequence that may stay free
 # before its pieces are packed once more, together with those of other tasks.
@@ -31,7 +31,7 @@ FREE_SHARE = 1 / 128
 
 
 def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int, id_col: str, text_col: str) -> DataFrame:
-    """One row per piece: its place in the document's ids, its length and its ids' CRC-32.
+    """One row per piece: its place in the document's ids, its length and its ids.
 
     For vocabularies that drop white space and never join two words.
     """
@@ -46,12 +46,14 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int, id_col: s
                 known.trim()
                 for piece, at in enumerate(range(0, len(ids), step)):
                     part = ids[at : at + step]
-                    rows.append((key, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            columns = zip(*rows, strict=True)
-            types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
+                    rows.append((key, piece, at // 4, len(part) // 4, part))
+            *columns, parts = zip(*rows, strict=True)
+            types = (pa.int64(), pa.int32(), pa.int64(), pa.int64())
+            ends = pa.array(np.cumsum([0, *columns[3]]), pa.int32())
+            ids = pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(parts), np.int32)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                ["id", "piece", "start", "length", "ids_crc32"],
+                [*(pa.array(c, t) for c, t in zip(columns, types, strict=True)), ids],
+                ["id", "piece", "start", "length", "ids"],
             )
 
     return rows_of(docs, id_col, text_col).mapInArrow(cut, PIECES)
@@ -97,12 +99,12 @@ def placer(capacity: int, level: int, last: bool) -> Callable:
     """Packs the pieces of one task; ``settled`` tells which need not be packed again."""
 
     def place(key: tuple, rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("order", "ascending"), ("id", "ascending"), ("piece", "ascending")])
+        rows = rows.sort_by([("order", "ascending"), ("row", "ascending")])
         bins, offsets, free = sum_of_squares(rows.column("length").to_numpy(), capacity)
         # Level and task name the sequence, so that no two tasks share one.
         names = (level << 56) + (key[0].as_py() << 28) + bins
         settled = (free[bins] <= capacity * FREE_SHARE) | last
-        rows = rows.drop_columns(["order", "part"])
+        rows = rows.select(["row", "length", "order"])
         for name, values in (("sequence_id", names), ("offset", offsets), ("settled", settled)):
             rows = rows.append_column(name, pa.array(values))
         return rows
@@ -111,16 +113,16 @@ def placer(capacity: int, level: int, last: bool) -> Callable:
 
 
 def pack_pieces(spark: SparkSession, pieces: DataFrame, capacity: int, folder: str) -> DataFrame:
-    """Give each piece a sequence and an offset in it.
+    """Give each piece (row, its number, length and order, a hash) a sequence_id and an offset in it.
 
-    Tasks pack equal shares of the pieces, dealt by a hash of their key. What
+    Tasks pack equal shares of the pieces, dealt by that hash. What
     lies in sequences with much free space after that is packed again by fewer
     tasks, until one task is left for the rest or packing again saves next to
     nothing, as with many pieces just above half a sequence.
     """
     left = pieces.where(F.col("length") < capacity)
     whole = pieces.where(F.col("length") >= capacity)
-    own = -1 - F.monotonically_increasing_id()  # below zero, where no shared sequence is
+    own = -1 - F.col("row")  # below zero, where no shared sequence is
     done = [whole.select("*", own.alias("sequence_id"), F.lit(0).cast("long").alias("offset"))]
     count, level, last, before = left.count(), 0, False, None
     while count and not last:
@@ -128,8 +130,7 @@ def pack_pieces(spark: SparkSession, pieces: DataFrame, capacity: int, folder: s
         last = parts == 1
 
         placed = write_table(
-            left.select("*", F.xxhash64("piece", "id").alias("order"))
-            .withColumn("part", bucket(F.col("order"), F.lit(level), parts=parts))
+            left.withColumn("part", bucket(F.col("order"), F.lit(level), parts=parts))
             .groupBy("part")
             .applyInArrow(placer(capacity, level, last), f"{PLACED}, settled boolean"),
             f"{folder}/placed-{level}",
@@ -158,11 +159,44 @@ def pack_documents(
 ) -> DataFrame:
     """Pack all documents into sequences of at most ``capacity`` tokens.
 
-    One row per piece: the id, piece (from 0), start (the document's ids before
-    it), length, ids_crc32, sequence_id (any number) and offset in the
-    sequence. NULL and empty texts are a single end id. Each row of a repeated
-    id is packed for itself. An empty table gives no rows.
+    One row per sequence: sequence_id (any number), tokens (its token ids) and
+    pieces, which tells for each piece in turn its offset in the sequence, the
+    document's id, piece (from 0), start (the document's ids before it) and
+    length. NULL and empty texts are a single end id. Each row of a repeated id
+    is packed for itself. An empty table gives no rows.
     """
     folder = new_run_folder(spark, "packing")
-    pieces = write_table(cut_documents(docs, tokenizer_file, capacity, id_col, text_col), f"{folder}/pieces")
-    return pack_pieces(spark, pieces, capacity, folder).withColumnRenamed("id", id_col)
+    cut = cut_documents(docs, tokenizer_file, capacity, id_col, text_col)
+    pieces = write_table(cut.withColumn("row", F.monotonically_increasing_id()), f"{folder}/pieces")
+    places = pack_pieces(spark, pieces.select("row", "length", F.xxhash64("piece", "id").alias("order")), capacity, folder)
+    held = F.struct("offset", F.col("id").alias(id_col), "piece", "start", "length", "ids")
+    return (
+        pieces.join(places.select("row", "sequence_id", "offset"), "row")
+        .groupBy("sequence_id")
+        .agg(F.sort_array(F.collect_list(held)).alias("held"))
+        .select(
+            "sequence_id",
+            F.flatten("held.ids").alias("tokens"),
+            F.transform("held", lambda piece: piece.dropFields("ids")).alias("pieces"),
+        )
+    )
+
+
+def check_sums(sequences: DataFrame) -> DataFrame:
+    """One row per piece of packed sequences, with the CRC-32 of its tokens there (ids_crc32)."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens, pieces = batch.column("tokens"), batch.column("pieces")
+            ids, rows = tokens.flatten().to_numpy(), pa.RecordBatch.from_struct_array(pieces.flatten())
+            starts = np.cumsum([0, *tokens.value_lengths().to_pylist()])[:-1]
+            numbers = np.repeat(np.arange(batch.num_rows), pieces.value_lengths().to_numpy())
+            at = starts[numbers] + rows.column("offset").to_numpy()
+            ends = at + rows.column("length").to_numpy()
+            sums = [zlib.crc32(ids[a:b].astype("<u4").tobytes()) for a, b in zip(at.tolist(), ends.tolist(), strict=True)]
+            rows = rows.append_column("ids_crc32", pa.array(sums, pa.int64()))
+            yield rows.append_column("sequence_id", batch.column("sequence_id").take(pa.array(numbers)))
+
+    key = sequences.schema["pieces"].dataType.elementType.names[1]
+    kinds = f"offset long, `{key}` long, piece int, start long, length long, ids_crc32 long, sequence_id long"
+    return sequences.mapInArrow(add, kinds).select(f"`{key}`", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

@@ -33,7 +33,10 @@ def ids_of(file, text):
 def test_packing_equals_whole_texts(spark, make_docs, tokenizers):
     file = f"{tokenizers}/word_bpe_49k.json"
     rows = [*enumerate(TEXTS), (None, "no id"), (2**60 + 1, "large id")]
-    found = packing.pack_documents(spark, make_docs(rows).repartition(3), file, capacity=64).collect()
+    sequences = packing.pack_documents(spark, make_docs(rows).repartition(3), file, capacity=64).localCheckpoint()
+    found = packing.check_sums(sequences).collect()
+    tokens = [token for r in sequences.collect() for token in r.tokens]
+    assert sorted(tokens) == sorted(token for _, text in rows for token in ids_of(file, text).tolist())
     expected = {}
     for key, text in rows:
         ids = ids_of(file, text)
@@ -83,9 +86,9 @@ def test_pieces_that_never_fit_together_are_settled(spark, monkeypatch):
     rounds = []
     write = packing.write_table
     monkeypatch.setattr(packing, "write_table", lambda *a: rounds.append(a) or (write(*a) if len(rounds) < 9 else pytest.fail("no end")))
-    pieces = spark.range(500).selectExpr("id", "0 AS piece", "0L AS start", "55L AS length", "0L AS ids_crc32")
+    pieces = spark.range(500).selectExpr("id AS row", "55L AS length", "xxhash64(id) AS order")
     placed = packing.pack_pieces(spark, pieces, 100, new_run_folder(spark, "test")).collect()
-    assert len({r.sequence_id for r in placed}) == len({r.id for r in placed}) == len(placed) == 500
+    assert len({r.sequence_id for r in placed}) == len({r.row for r in placed}) == len(placed) == 500
 
 
 def test_stored_tokens_round_trip(spark, make_docs, tokenizers, tmp_path):
