@@ -7,7 +7,7 @@
    singular vectors (randomised SVD, single-pass Nystroem form). They span the latent
    space in which passages and items are compared. The items are rows of the matrix
    too, and weigh as much as the documents, so that rare ones have their place in it.
-3. Where a passage points the way an item does, the words around it are compared with
+3. Where a passage reaches as far the item's way as half of it, the words around it are compared with
    the item's: their longest common subsequence must hold most of the item, and most
    of its answer, which is its last sentence.
 
@@ -35,9 +35,9 @@ STEP = 32
 RANK = 256
 ITEMS_AT_ONCE = 250
 
-# A candidate passage points the item's way with at least this cosine, and reaches
-# at least this far along the item's vector, as a passage with half of it would.
-COSINE, REACH = 0.45, 0.5
+# A candidate passage reaches at least this far along the item's vector, as one with
+# half of it would, whatever else it holds. So short items side by side are all found.
+REACH = 0.5
 
 # Least shares of the item's and its answer's words that are found in order.
 ITEM_SHARE, ANSWER_SHARE = 0.8, 0.75
@@ -206,7 +206,7 @@ def search(docs: DataFrame, items: pa.Table, schema: StructType) -> DataFrame:
             for at in range(0, len(vectors), 4096):
                 along = vectors[at : at + 4096] @ targets
                 cosines = along / sizes[at : at + 4096, None]
-                for row, column in zip(*np.nonzero((cosines >= COSINE) & (along >= REACH * lengths)), strict=True):
+                for row, column in zip(*np.nonzero(along >= REACH * lengths), strict=True):
                     text = int(np.searchsorted(passages.first, at + row, side="right")) - 1
                     item = int(item_of[column])
                     _, words, answer = wanted[item]

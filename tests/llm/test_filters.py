@@ -193,6 +193,15 @@ def test_leaks_are_found_and_near_misses_are_not(spark, make_docs):
     assert leaks.find_leaks(spark, docs, benchmark.where("false")).count() == 0
 
 
+def test_short_items_side_by_side_are_all_leaks(spark, make_docs):
+    """Invented items of six words each, ten to a passage."""
+    items = [(i, " ".join(f"w{i}x{k}" for k in range(6)) + ".") for i in range(40)]
+    rows = [(0, " ".join(text for _, text in items))] + [(i, f"other words {i} of no item " * 9) for i in range(1, 60)]
+    benchmark = spark.createDataFrame(items, "item_id int, text string")
+    found = leaks.find_leaks(spark, make_docs(rows), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, i) for i, _ in items}
+
+
 def test_common_words_equal_dynamic_programming():
     rng = random.Random(7)
     for _ in range(50):
