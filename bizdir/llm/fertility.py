@@ -34,8 +34,8 @@ MEASURES = ("chars_per_token", "fallback_share", "entropy")
 STEPS, TIMES = 20, 5.0
 ROOM = {"chars_per_token": 0.2, "fallback_share": 0.05, "entropy": 0.3}
 
-# Groups of fewer texts reject nothing.
-LEAST_TEXTS = 50
+# What the language's other lengths say counts as much as this many texts of a length at most.
+NEIGHBOUR_TEXTS = 10
 
 
 @cache
@@ -118,6 +118,30 @@ def usual_levels(measured: DataFrame) -> DataFrame:
     )
 
 
+def with_neighbours(levels: DataFrame) -> DataFrame:
+    """Blend each group's levels with those of its language's other lengths, near ones first, by their numbers of texts.
+
+    The shortest half of few texts is too narrow by chance, which Rousseeuw's factor
+    of 1 + 5 / n makes up for. A language's only text has nothing to be compared with.
+    """
+    near = levels.select("lang", F.struct(*levels.columns[1:]).alias("near"))
+    apart = F.abs(F.col("size_class") - F.col("near.size_class"))
+    weight = F.when(apart > 0, F.col("near.n") / F.pow(F.lit(4.0), apart))
+    parts = [(m, part) for m in MEASURES for part in ("reach", "centre")]
+    others = [(F.sum(weight * F.col(f"near.{m}_usual.{part}")) / F.sum(weight)).alias(f"{m}_{part}") for m, part in parts]
+    own = [F.first(f"{m}_usual").alias(f"{m}_usual") for m in MEASURES]
+    both = levels.join(near, "lang").groupBy("lang", "size_class").agg(
+        F.first("n").alias("n"), F.least(F.coalesce(F.sum(weight), F.lit(0.0)), F.lit(NEIGHBOUR_TEXTS)).alias("more"), *own, *others
+    )
+
+    def blend(m: str, part: str) -> Column:
+        alone, other = F.col(f"{m}_usual.{part}"), F.col(f"{m}_{part}")
+        return F.coalesce((F.col("n") * alone + F.col("more") * other) / (F.col("n") + F.col("more")), alone).alias(part)
+
+    wider = 1 + 5 / (F.col("n") + F.col("more"))
+    return both.select("lang", "size_class", *(F.struct((blend(m, "reach") * wider).alias("reach"), blend(m, "centre")).alias(f"{m}_usual") for m in MEASURES))
+
+
 def judge_fertility(
     spark: SparkSession,
     docs: DataFrame,
@@ -164,7 +188,7 @@ def judge_fertility(
         .withColumn("size_class", F.floor(F.log2(F.greatest("n_pieces", F.lit(1)))).cast("int")),
         f"{new_run_folder(spark, 'fertility')}/measured",
     )
-    bands = usual_levels(measured).where(F.col("n") >= LEAST_TEXTS).drop("n")
+    bands = with_neighbours(usual_levels(measured))
     inside = F.lit(True)
     for name in MEASURES:
         usual = F.col(f"{name}_usual")

@@ -51,8 +51,8 @@ HIGH, TIMES = 0.95, 2.5
 # so the excess of texts below this many words counts for less.
 FULL_LENGTH = 100
 
-# Languages with fewer trusted documents are judged by those of all languages.
-LEAST_TRUSTED = 50
+# What all languages say counts as much as this many trusted documents of one.
+NEIGHBOUR_TEXTS = 10
 
 
 def code_of(hashes: np.ndarray) -> np.ndarray:
@@ -300,14 +300,15 @@ def half(key: Column) -> Column:
 
 
 def with_level(rows: DataFrame, name: str, value: Column, quantile: float) -> DataFrame:
-    """Add the quantile of ``value`` among trusted documents of the row's language."""
+    """Add the quantile of ``value`` among trusted documents of the row's language, blended with that of all."""
     good = rows.where("trusted AND log_perplexity IS NOT NULL")
     level = F.percentile_approx(value, quantile)
     overall = good.agg(level).first()[0]
-    own = good.groupBy("lang").agg(level.alias(name), F.count("*").alias("n")).where(F.col("n") >= LEAST_TRUSTED)
-    return rows.join(bounded_broadcast(own.drop("n")), "lang", "left").withColumn(
-        name, F.coalesce(name, F.lit(overall).cast("double"))
-    )
+    own = good.groupBy("lang").agg(level.alias(name), F.count("*").alias("n"))
+    general = F.lit(overall).cast("double")
+    blended = (F.col("n") * F.col(name) + NEIGHBOUR_TEXTS * general) / (F.col("n") + NEIGHBOUR_TEXTS)
+    own = own.select("lang", blended.alias(name))
+    return rows.join(bounded_broadcast(own), "lang", "left").withColumn(name, F.coalesce(name, general))
 
 
 def judge_quality(

@@ -114,6 +114,22 @@ def test_many_odd_texts_do_not_widen_the_bands(spark, make_docs, tokenizers):
     assert len(found) == 300 and {r.doc_id for r in found if r.kept} == set(range(200))
 
 
+def test_small_groups_reject_odd_texts(spark, make_docs, tokenizers):
+    """Twelve invented texts, the last with marks behind every word."""
+    rng = random.Random(10)
+    rows = [(i, prose(rng, 80)) for i in range(11)] + [(11, " ".join(f"{word}###" for word in prose(rng, 40).split()))]
+    files = f"{tokenizers}/byte_bpe_50k.json", f"{tokenizers}/piece_bpe_32k.model"
+    found = fertility.judge_fertility(spark, make_docs(rows, "lang string, key int"), *files)
+    assert {r.doc_id for r in found.where("kept").collect()} == set(range(11))
+
+
+def test_levels_of_small_languages_are_blended(spark):
+    rows = [("a", True, 1.0)] * 90 + [("b", True, 3.0)] * 10 + [("c", False, 9.0)]
+    rows = spark.createDataFrame(rows, "lang string, trusted boolean, log_perplexity double")
+    found = perplexity.with_level(rows, "level", rows["log_perplexity"], 0.5).select("lang", "level").distinct().collect()
+    assert dict(map(tuple, found)) == {"a": 1.0, "b": 2.0, "c": 1.0}
+
+
 def test_quality_model_is_a_distribution(spark, make_docs):
     """After each word, the chances of all words and of an unknown one add up to 1."""
     rng = random.Random(4)
