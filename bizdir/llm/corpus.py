@@ -19,9 +19,11 @@ from bizdir.llm import (
     licences,
     packing,
     perplexity,
+    phrases,
     repeats,
     sharding,
     simhash,
+    toxicity,
     urls,
 )
 from bizdir.sources.store import new_run_folder, write_table
@@ -96,3 +98,13 @@ def equal_shards(spark: SparkSession, folder: str) -> DataFrame:
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of documents that state a known licence."""
     return licences.find_licences(read(spark, folder, "documents"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 phrases of two or three words that belong together most."""
+    return phrases.find_phrases(spark, read(spark, folder, "documents"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance to be toxic, by a model of the labelled ones."""
+    return toxicity.judge_toxicity(spark, read(spark, folder, "documents"), read(spark, folder, "labels"))
