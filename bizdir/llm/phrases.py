@@ -1,10 +1,11 @@
 """Phrases whose words stand together more often than each for itself would suggest.
 
 Phrases are found level by level. A phrase can be frequent only if all its parts are, so
-each level looks only at word sequences whose parts passed the level before. The sums of
-a level choose the candidates; tries of candidates then count them over all text. Words
-travel as 64-bit hashes, and each trie holds a bounded number of phrases, so what is sent
-to the tasks has a fixed size: more candidates mean more tries, each read over all text.
+each level looks only at word sequences whose parts passed the level before, and sums
+them up. The sums choose the candidates. A trie then counts the candidates over all text.
+It is sent to every task, so it has a fixed size: where there are more candidates than it
+takes, it holds the most frequent ones, and the others keep their sums, which are equal
+unless two words share a 64-bit hash.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ from bizdir.sources.store import new_run_folder, write_table
 BETWEEN = b" \t"  # between two words of a piece
 BREAKS = b"\n\x0b\x0c\r.,;:!?"  # between two pieces
 
-# Phrases of one trie; its arrays take about 40 MB.
-PHRASES_PER_TRIE = 300_000
+# Phrases that the trie takes at most; its arrays then take about 80 MB.
+PHRASES_IN_TRIE = 500_000
 
 # Bits of the filter that tells which parts are frequent (16 MB). Where two parts share a
 # bit, a rare one passes too, which costs time but changes no result.
@@ -157,27 +158,38 @@ def part_filter(parts: DataFrame, length: int) -> np.ndarray:
     return table
 
 
-def count_by_trie(texts: DataFrame, levels: dict[int, DataFrame]) -> dict[int, DataFrame]:
+def _least_in_trie(levels: dict[int, DataFrame]) -> int:
+    """The step of frequency (an eighth of a power of two) from which on all candidates fit the trie."""
+    steps = None
+    for level in levels.values():
+        one = level.select(F.floor(8 * F.log2("n")).alias("step"))
+        steps = one if steps is None else steps.union(one)
+    room, least = PHRASES_IN_TRIE, 0
+    for step, n in sorted(steps.groupBy("step").count().collect(), reverse=True):
+        room -= n
+        if room < 0:
+            return step + 1
+    return least
+
+
+def count_by_trie(texts: DataFrame, levels: dict[int, DataFrame], folder: str) -> dict[int, DataFrame]:
     """How often each candidate phrase stands in ``texts``: its words' hashes and f, by length.
 
-    ``levels`` maps a length to its candidates. They are dealt to tries of bounded size,
-    and every trie is read over all texts."""
-    spark, longest = texts.sparkSession, max(levels)
-    tries = 1 + sum(level.count() for level in levels.values()) * 10 // (9 * PHRASES_PER_TRIE)
-    counts = []
-    for number in range(tries):
-        mine = F.pmod(F.xxhash64("w0", "w1"), F.lit(tries)) == number
-        phrases = [
-            np.stack(_hashes_of(level.where(mine).select(*_columns(length)).toArrow(), length), axis=1)
-            for length, level in levels.items()
-        ]
-        counts.append(texts.mapInArrow(_trie_counter(spark.sparkContext.broadcast((Trie(phrases), phrases)), longest),
-                                       ", ".join(f"{name} long" for name in [*_columns(longest), "length", "n"])))
-    total = counts[0]
-    for more in counts[1:]:
-        total = total.union(more)
-    total = total.groupBy("length", *_columns(longest)).agg(F.sum("n").alias("f"))
-    return {length: total.where(F.col("length") == length).select(*_columns(length), "f") for length in levels}
+    ``levels`` maps a length to its candidates and their sums n."""
+    longest, least = max(levels), _least_in_trie(levels)
+    inside = F.floor(8 * F.log2("n")) >= least
+    phrases = [
+        np.stack(_hashes_of(level.where(inside).select(*_columns(length)).toArrow(), length), axis=1)
+        for length, level in levels.items()
+    ]
+    kept = texts.sparkSession.sparkContext.broadcast((Trie(phrases), phrases))
+    names = [*_columns(longest), "length", "n"]
+    total = texts.mapInArrow(_trie_counter(kept, longest), ", ".join(f"{name} long" for name in names))
+    total = write_table(total.groupBy(*names[:-1]).agg(F.sum("n").alias("n")), f"{folder}/counted")
+    return {
+        length: total.where(F.col("length") == length).select(*_columns(length), "n").union(level.where(~inside))
+        for length, level in levels.items()
+    }
 
 
 def _trie_counter(kept, longest: int) -> Callable:
@@ -215,10 +227,10 @@ def frequent_phrases(
         names = _columns(length)
         found = texts.mapInArrow(count, ", ".join(f"{name} long" for name in [*names, "n"]))
         found = found.groupBy(*names).agg(F.sum("n").alias("n")).where(f"n >= {least}")
-        parts = levels[length] = write_table(found.select(*names), f"{folder}/candidates-{length}")
+        parts = levels[length] = write_table(found, f"{folder}/candidates-{length}")
     grams = last = words
-    for length, level in count_by_trie(texts, levels).items():
-        level = level.where(f"f >= {least}").select(F.array(*_columns(length)).alias("gram"), "f")
+    for length, level in count_by_trie(texts, levels, folder).items():
+        level = level.where(f"n >= {least}").select(F.array(*_columns(length)).alias("gram"), F.col("n").alias("f"))
         head = last.select("lang", F.col("gram").alias("head"), F.col("phrase").alias("before"))
         tail = words.select(F.col("gram").alias("tail"), F.col("phrase").alias("after"))
         level = level.withColumn("head", F.slice("gram", 1, length - 1)).withColumn("tail", F.slice("gram", length, 1))

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import numpy as np
 
-DIGIT = 10  # bits of a digit; a trie has at most 2^(2 * DIGIT) words
+DIGIT = 11  # bits of a digit; a trie has at most 2^(2 * DIGIT) words
 FULL_ROW = 256  # states with so many followers get a stretch of the arrays of their own
-SLOTS_PER_STATE = 4
+SLOTS_PER_STATE = 3
 
 
 class Trie:

@@ -54,9 +54,9 @@ def made_up_rows():
     return [*rows, ("en", None), ("en", ""), ("de", "only once"), *[("en", "new york city")] * 30]
 
 
-@pytest.mark.parametrize("longest, per_trie", [(3, 300_000), (4, 20)])
-def test_equals_a_plain_count(spark, monkeypatch, longest, per_trie):
-    monkeypatch.setattr(phrases, "PHRASES_PER_TRIE", per_trie)
+@pytest.mark.parametrize("longest, in_trie", [(3, 500_000), (4, 50)])
+def test_equals_a_plain_count(spark, monkeypatch, longest, in_trie):
+    monkeypatch.setattr(phrases, "PHRASES_IN_TRIE", in_trie)
     rows = made_up_rows()
     docs = spark.createDataFrame([(*r, 1) for r in rows], "lang string, text string, n int").repartition(5)
     found = phrases.find_phrases(spark, docs, least=5, longest=longest, top=40)
