@@ -17,6 +17,8 @@ CHALLENGE_BODY = "Just a moment"
 SITE_TOKEN = "directory.example"
 # Page IDs broadcast to pick pages from the store: 8 bytes each.
 PAGE_ID_LIMIT = 2_000_000
+# Rows of 64 marks each that are broadcast to pick pages: 16 bytes each.
+MARK_ROWS = 1 << 21
 
 PAGE_COLUMNS = [
     "page_id",
@@ -31,21 +33,23 @@ PAGE_COLUMNS = [
 ]
 
 
-def as_instant(name: str = "fetched_at") -> Column:
-    """A fetch time as a session-zone timestamp, read in the session time
-    zone when it is stored without one, so the wall clock is unchanged."""
-    return F.col(name).cast("timestamp").alias(name)
-
+def page_ids(rows: DataFrame) -> DataFrame:
+    """The distinct page_ids of ``rows``, worked out once and broadcast up to PAGE_ID_LIMIT."""
+    return bounded_broadcast(rows.select("page_id").distinct().checkpoint(), PAGE_ID_LIMIT)
 
-def page_row(pages: DataFrame) -> DataFrame:
-    """The page columns in store order, fetch time as a timestamp."""
-    return pages.select(*[as_instant(c) if c == "fetched_at" else c for c in PAGE_COLUMNS])
 
+def marked(pages: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``pages`` with a column ``marked``: true for every page_id in ``chosen``.
 
-def page_ids(rows: DataFrame) -> DataFrame:
-    """The distinct page_ids of ``rows``, worked out once and broadcast up to
-    PAGE_ID_LIMIT, so that joining them moves no page body."""
-    return bounded_broadcast(rows.select("page_id").distinct().checkpoint(), PAGE_ID_LIMIT)
+    The ids are sent to all tasks as bits, 64 neighbouring ids to a row, and so page
+    bodies stay where they are. The rows are numbered modulo MARK_ROWS, which bounds them.
+    With ids further apart than 64 * MARK_ROWS a few other pages may be marked as well."""
+    row = F.expr(f"pmod(shiftright(page_id, 6), {MARK_ROWS})")
+    bit = F.expr("shiftleft(1L, int(page_id & 63))")
+    bits = chosen.select(row.alias("_row"), bit.alias("bit")).groupBy("_row").agg(F.bit_or("bit").alias("_bits"))
+    joined = pages.withColumn("_row", row).join(F.broadcast(bits), "_row", "left")
+    hit = F.expr("coalesce(shiftright(_bits, int(page_id & 63)) & 1, 0) = 1")
+    return joined.withColumn("marked", hit).drop("_row", "_bits")
 
 
 def one_of_each_page(rows: DataFrame) -> DataFrame:
@@ -53,14 +57,14 @@ def one_of_each_page(rows: DataFrame) -> DataFrame:
 
     The key column alone tells which deliveries were repeated; only those
     are shuffled to remove copies, and all others pass straight through."""
-    repeated = page_ids(rows.groupBy("page_id").count().where("count > 1"))
-    copies = rows.join(repeated, "page_id", "left_semi").dropDuplicates(["page_id"])
-    return rows.join(repeated, "page_id", "left_anti").unionByName(copies)
+    found = marked(rows, rows.groupBy("page_id").count().where("count > 1"))
+    copies = found.where("marked").dropDuplicates(["page_id"])
+    return found.where("NOT marked").unionByName(copies).drop("marked")
 
 
 def stored_pages(pages: DataFrame) -> DataFrame:
-    """One row per page_id, its fetch time as a timestamp."""
-    return one_of_each_page(page_row(pages))
+    """One row per page_id, all columns as stored."""
+    return one_of_each_page(pages.select(*PAGE_COLUMNS))
 
 
 def _title_text(html: Column) -> Column:

@@ -13,17 +13,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizdir.functions.fields import detail_url
-from bizdir.functions.text import filled
+from bizdir.functions.fields import detail_url, normalize_phone
+from bizdir.functions.text import filled, strip
 from bizdir.operators import backlog as B
 from bizdir.operators.detail import latest_by_url, page_fields
+from bizdir.operators.groups import connected_groups
 from bizdir.operators.merge import backfill_links, keep_last, overlaid_columns, overlay, overlay_attempts
-from bizdir.operators.pages import SITE_TOKEN, ok_detail_pages, page_ids
+from bizdir.operators.pages import SITE_TOKEN, ok_detail_pages
 from bizdir.operators.parse import parse_detail_pages
 from bizdir.operators.reports import fill_report, whole_percent
 from bizdir.schema import ENRICH_FIELDS, RECORD_COLUMNS, make_seq
+from bizdir.sources.page_store import PageStore, PageTable, as_source, page_source
 from bizdir.sources.store import Tables, new_run_folder, write_table
 
+Pages = DataFrame | PageTable | PageStore
+
 # Base URL of the directory site.
 BASE_URL = "https://directory.example"
 
@@ -34,14 +38,14 @@ def detail_page_fields(pages: DataFrame, site_token: str = SITE_TOKEN) -> DataFr
     return page_fields(parse_detail_pages(ok_detail_pages(pages, site_token)))
 
 
-def pending_page_fields(pages: DataFrame, pending: DataFrame, site_token: str = SITE_TOKEN) -> DataFrame:
+def pending_page_fields(pages: Pages, pending: DataFrame, site_token: str = SITE_TOKEN) -> DataFrame:
     """The fields of the latest ok detail page of each pending URL.
 
     Those pages are picked without their bodies, so pages of settled
     companies and replaced copies never reach the walk."""
-    ok = ok_detail_pages(pages, site_token)
-    asked = ok.drop("html").join(pending.select("url"), "url", "left_semi")
-    picked = ok.join(page_ids(latest_by_url(asked)), "page_id", "left_semi")
+    source = as_source(pages, site_token)
+    asked = source.known("detail").join(pending.select("url"), "url", "left_semi")
+    picked = source.bodies("detail", latest_by_url(asked)).select("page_id", "url", "fetched_at", "html")
     return latest_by_url(page_fields(parse_detail_pages(picked)))
 
 
@@ -66,7 +70,7 @@ def restore_master(master: DataFrame, listing: DataFrame, checkpoint: DataFrame)
 
 def pending_rows(companies: DataFrame, settled: DataFrame, start: int, base: str) -> DataFrame:
     pending = B.pending_companies(companies, settled)
-    pending = B.offset_rows(pending, ["seq", "tax_id"], start)
+    pending = B.offset_rows(pending, ["place" if "place" in pending.columns else "seq", "tax_id"], start)
     return pending.select("tax_id", "detail_href", "seq", detail_url("detail_href", base).alias("url"))
 
 
@@ -74,7 +78,7 @@ def enrich(
     master: DataFrame,
     listing: DataFrame,
     checkpoint: DataFrame,
-    pages: DataFrame,
+    pages: Pages,
     retry: bool = True,
     start: int = 1,
     base: str = BASE_URL,
@@ -143,17 +147,22 @@ def new_attempts(e: Enrichment, checkpoint: DataFrame) -> DataFrame:
     )
 
 
-def enrich_directory_tables(tables: Tables, out: str, retry: bool = True, start: int = 1) -> dict[str, DataFrame]:
+def enrich_directory_tables(
+    tables: Tables, out: str, retry: bool = True, start: int = 1, replace: bool = False
+) -> dict[str, DataFrame]:
     """Run the enrichment and write ``master``, ``attempts`` (earlier rows
-    followed by the new ones), ``progress`` and ``fill_report`` under ``out``."""
+    followed by the new ones), ``progress`` and ``fill_report`` under ``out``.
+    With ``replace``, a company's new attempt takes the place of its earlier ones."""
     checkpoint = tables.checkpoint()
     e = enrich(
-        tables.master(), tables.listing(), checkpoint, tables.pages(), retry, start,
+        tables.master(), tables.listing(), checkpoint, page_source(tables), retry, start,
         keep=lambda fields: write_table(fields, f"{out}/detail_fields"),
     )
     master = write_table(e.enriched.select(*RECORD_COLUMNS, "seq"), f"{out}/master")
     e.enriched = master
-    attempts = checkpoint.unionByName(new_attempts(e, checkpoint))
+    new = new_attempts(e, checkpoint)
+    earlier = checkpoint.join(new.select("tax_id"), "tax_id", "left_anti") if replace else checkpoint
+    attempts = earlier.unionByName(new)
     result = {
         "master": master,
         "attempts": write_table(attempts, f"{out}/attempts"),
@@ -185,7 +194,7 @@ def enrich_directory(
 def enriched_companies(spark: SparkSession, folder: str) -> DataFrame:
     """The enrichment's result without writing anything."""
     t = Tables(spark, folder)
-    e = enrich(t.master(), t.listing(), t.checkpoint(), t.pages())
+    e = enrich(t.master(), t.listing(), t.checkpoint(), page_source(t))
     return e.enriched.select(*RECORD_COLUMNS)
 
 
@@ -196,7 +205,7 @@ def overlay_details(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint = t.checkpoint()
     companies = keep_last(overlay_attempts(t.master(), checkpoint), ["tax_id"])
     pending = pending_rows(companies, B.settled_keys(checkpoint), 1, BASE_URL)
-    fields = pending_page_fields(t.pages(), pending)
+    fields = pending_page_fields(page_source(t), pending)
     met = pending.select("tax_id", "url").join(fields, "url").select("tax_id", *ENRICH_FIELDS)
     return overlay(companies, met).select(*RECORD_COLUMNS)
 
@@ -205,7 +214,7 @@ def enrichment_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Where the enrichment stands, counting each master tax ID once."""
     t = Tables(spark, folder)
     checkpoint = t.checkpoint()
-    e = enrich(t.master(), t.listing(), checkpoint, t.pages())
+    e = enrich(t.master(), t.listing(), checkpoint, page_source(t))
     return progress_counts(e, checkpoint)
 
 
@@ -222,8 +231,6 @@ def enrichment_delta(spark: SparkSession, folder: str) -> DataFrame:
 
 def industry_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched companies per industry text (stripped; blank ones as '')."""
-    from bizdir.functions.text import strip
-
     companies = enriched_companies(spark, folder)
     return companies.groupBy(strip("industry").alias("industry")).agg(
         F.count(F.lit(1)).alias("companies")
@@ -232,36 +239,48 @@ def industry_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def email_domains(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched companies per email domain (after the last '@')."""
-    from bizdir.functions.text import filled, strip
-
     companies = enriched_companies(spark, folder).where(filled("email"))
     domain = strip(F.lower(F.substring_index(F.col("email"), "@", -1)))
     return companies.groupBy(domain.alias("domain")).agg(F.count(F.lit(1)).alias("companies"))
 
 
+def contacts(companies: DataFrame) -> DataFrame:
+    """tax_id, kind and value of each company's phone and email, in comparable form; blank ones left out."""
+    pairs = F.array(
+        F.struct(F.lit("phone").alias("kind"), normalize_phone("phone").alias("value")),
+        F.struct(F.lit("email").alias("kind"), strip(F.lower(F.col("email"))).alias("value")),
+    )
+    return companies.select("tax_id", F.inline(pairs)).where(F.col("value") != "")
+
+
 def shared_contacts(spark: SparkSession, folder: str) -> DataFrame:
     """Phones and emails held by two or more companies after enrichment."""
-    from bizdir.functions.fields import normalize_phone
-    from bizdir.functions.text import strip
-
-    companies = enriched_companies(spark, folder)
-    contacts = companies.select(
-        "tax_id",
-        F.explode(
-            F.array(
-                F.struct(F.lit("phone").alias("kind"), normalize_phone("phone").alias("value")),
-                F.struct(F.lit("email").alias("kind"), strip(F.lower(F.col("email"))).alias("value")),
-            )
-        ).alias("c"),
-    ).select("tax_id", "c.kind", "c.value")
     return (
-        contacts.where(F.col("value") != "")
+        contacts(enriched_companies(spark, folder))
         .groupBy("kind", "value")
         .agg(F.count_distinct("tax_id").alias("companies"))
         .where(F.col("companies") >= 2)
     )
 
 
+def grouped_companies(companies: DataFrame, out: str) -> DataFrame:
+    """tax_id, group_id and the group's size, for companies that share a phone, an email or a
+    parent tax ID with another, directly or through others."""
+    branch = F.col("tax_id").rlike("^[0-9]{10}-[0-9]{3}$")
+    parent = F.when(branch, F.substring("tax_id", 1, 10)).otherwise(F.col("tax_id"))
+    held = contacts(companies).select("tax_id", F.concat("kind", F.lit(":"), "value").alias("value"))
+    held = held.unionByName(companies.select("tax_id", F.concat(F.lit("parent:"), parent).alias("value")))
+    groups = write_table(connected_groups(held.withColumnRenamed("tax_id", "member"), out), f"{out}/groups")
+    sizes = groups.groupBy("group").agg(F.count("*").alias("companies"))
+    return groups.join(sizes, "group").select(F.col("member").alias("tax_id"), F.col("group").alias("group_id"), "companies")
+
+
+def company_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies that belong together after enrichment, each with its group's smallest tax ID."""
+    out = new_run_folder(spark, "company_groups")
+    return grouped_companies(write_table(enriched_companies(spark, folder), f"{out}/companies"), out)
+
+
 def province_enrichment(e: Enrichment) -> DataFrame:
     """Per province of the restored master: companies, linked, pending and
     met (pending with an ok detail page), and the companies holding each
@@ -291,5 +310,5 @@ def enrichment_by_province(spark: SparkSession, folder: str) -> DataFrame:
     """Where detail pages are missing: per province, pending and met
     companies and the enriched fields filled after enrichment."""
     t = Tables(spark, folder)
-    e = enrich(t.master(), t.listing(), t.checkpoint(), t.pages())
+    e = enrich(t.master(), t.listing(), t.checkpoint(), page_source(t))
     return province_enrichment(e)

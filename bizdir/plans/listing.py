@@ -14,7 +14,7 @@ from bizdir.functions.fields import clean_address, is_valid_tax_id, tax_id_from_
 from bizdir.operators import listing as L
 from bizdir.operators.history import company_versions, daily_churn
 from bizdir.operators.merge import keep_first, keep_last
-from bizdir.operators.pages import LISTING_MARKER, as_instant, ok_listing_pages
+from bizdir.operators.pages import LISTING_MARKER, ok_listing_pages
 from bizdir.operators.parse import parse_listing_pages
 from bizdir.operators.reports import fill_report
 from bizdir.schema import RECORD_COLUMNS
@@ -50,7 +50,7 @@ def listing_items(spark: SparkSession, folder: str) -> DataFrame:
     """One row per directory entry of each distinct usable listing page."""
     parsed = L.distinct_pages(parsed_listing_pages(Tables(spark, folder).pages()))
     return L.page_items(parsed).select(
-        "page_id", "province_key", "page_num", as_instant("fetched_at"), "item_pos", "href", "title",
+        "page_id", "province_key", "page_num", "fetched_at", "item_pos", "href", "title",
         "name", "address_text",
     )
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -40,19 +41,30 @@ class Tables:
 
     ``earlier`` names the output folders of earlier runs, newest first.  A
     state table comes from the first of them that holds it, else from the
-    folder itself, and is empty if no run has written it yet."""
-
-    def __init__(self, spark: SparkSession, folder: str, earlier: Sequence[str] = ()):
+    folder itself, and is empty if no run has written it yet.  With ``fresh``
+    the folder's own state tables don't count.  ``until`` leaves out pages
+    fetched at that time or later."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        earlier: Sequence[str] = (),
+        fresh: bool = False,
+        until: datetime | None = None,
+    ):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.earlier = [run.rstrip("/") for run in earlier]
+        self.fresh = fresh
+        self.until = until
 
     def read(self, name: str) -> DataFrame:
         stored = f"{self.folder}/{name}.parquet"
         if name not in STATE_TABLES:
             return self.spark.read.parquet(stored)
         written, columns = STATE_TABLES[name]
-        for path in [*(f"{run}/{written}" for run in self.earlier), stored]:
+        for path in [*(f"{run}/{written}" for run in self.earlier), *([] if self.fresh else [stored])]:
             try:
                 return self.spark.read.parquet(path)
             except AnalysisException as error:
@@ -62,7 +74,10 @@ class Tables:
 
     def pages(self) -> DataFrame:
         """Stored page fetches as delivered (copies of a page_id included)."""
-        return self.read("crawl_pages")
+        pages = self.read("crawl_pages")
+        if self.until is None:
+            return pages
+        return pages.where(F.col("fetched_at") < F.lit(self.until.isoformat(" ")).cast("timestamp_ntz"))
 
     def settings(self) -> DataFrame:
         return self.read("province_settings")
@@ -75,8 +90,9 @@ class Tables:
         return conform(self.read("listing_snapshot"), RECORD_COLUMNS, keep=("seq",))
 
     def master(self) -> DataFrame:
-        """Stored master rows, ten text columns plus ``seq``, NULL as ''."""
-        return conform(self.read("master_snapshot"), RECORD_COLUMNS, keep=("seq",))
+        """Stored master rows, ten text columns plus ``seq``, NULL as ''; after a
+        build also ``place``, the order in which it merged them."""
+        return conform(self.read("master_snapshot"), RECORD_COLUMNS, keep=("seq", "place"))
 
     def checkpoint(self) -> DataFrame:
         """Earlier enrichment attempts: tax_id, four fields and ``seq``."""

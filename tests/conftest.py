@@ -38,3 +38,14 @@ def data_dir():
     if not folder:
         pytest.skip("TEST_DATA_DIR is not set")
     return folder
+
+
+@pytest.fixture
+def folder(spark, tmp_path):
+    """The small page store without any state tables."""
+    from small_pages import FIRST, PAGE, SETTINGS
+
+    settings = [("north", "North", "/north", 1, True, 1, 100), ("south", "South", "/south", 2, False, 1, 100)]
+    spark.createDataFrame(settings, SETTINGS).write.parquet(f"{tmp_path}/province_settings.parquet")
+    spark.createDataFrame(FIRST, PAGE).write.parquet(f"{tmp_path}/crawl_pages.parquet")
+    return str(tmp_path)
