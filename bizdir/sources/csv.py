@@ -9,8 +9,9 @@ exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from bizdir.schema import CSV_HEADERS, RECORD_COLUMNS
@@ -56,26 +57,31 @@ def read_csv(
     ``na_values`` markers as '', columns bound by name (either our names or
     the ``headers`` names).  An absent snapshot gives no rows."""
     try:
-        raw = (
-            spark.read.option("header", True)
-            .option("multiLine", True)
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("encoding", "UTF-8")
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("inferSchema", False)
-            .csv(path)
-        )
+        raw = _reader(spark).csv(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
             raise
         return spark.createDataFrame([], ", ".join(f"`{c}` string" for c in columns))
-    by_name = {}
-    for name in raw.columns:
-        by_name[name.lstrip(BOM)] = name
+    return raw.select(*_bound(raw, columns, headers, na_values))
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return (
+        spark.read.option("header", True)
+        .option("multiLine", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("inferSchema", False)
+    )
+
+
+def _bound(raw: DataFrame, columns: list[str], headers: dict[str, str], na_values: list[str]) -> list[Column]:
+    """``columns`` of a CSV read with its own header names."""
     reverse = {v: k for k, v in headers.items()}
-    found = {reverse.get(k, k): v for k, v in by_name.items()}
+    found = {reverse.get(name.lstrip(BOM), name.lstrip(BOM)): name for name in raw.columns}
     cols = []
     for c in columns:
         if c in found:
@@ -85,4 +91,42 @@ def read_csv(
             )
         else:
             cols.append(F.lit("").alias(c))
-    return raw.select(*cols)
+    return cols
+
+
+def scan_csv(
+    spark: SparkSession,
+    path: str,
+    columns: list[str] = RECORD_COLUMNS,
+    headers: dict[str, str] = CSV_HEADERS,
+    na_values: list[str] = NA_VALUES,
+) -> tuple[DataFrame, DataFrame]:
+    """(intact rows, broken rows) of a company CSV that may be damaged.
+
+    A row is intact if it has as many cells as the header.  Intact rows read as in
+    ``read_csv``, with ``place``, their order in the files.  Broken ones come as found
+    (``record``) with the ``file`` and a ``reason``: an open quote, too few or too many
+    cells.  An open quote takes in all that follows it in its file."""
+    names = _reader(spark).csv(path).columns
+    typed = StructType([StructField(name, StringType()) for name in [*names, "_broken"]])
+    rows = (
+        _reader(spark)
+        .schema(typed)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "_broken")
+        .option("columnPruning", False)  # else only the cells a query asks for are counted
+        .option("nullValue", "\x00")  # so that only absent cells are NULL
+        .option("emptyValue", "")
+        .csv(path)
+    )
+    place = F.struct(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("row"))
+    rows = rows.select("*", place.alias("place"))
+    intact = rows.where("_broken IS NULL").drop("_broken")
+    quotes = F.length("_broken") - F.length(F.replace("_broken", F.lit('"'), F.lit("")))
+    reason = (
+        F.when(quotes % 2 == 1, "open quote").when(F.col(f"`{names[-1]}`").isNull(), "too few cells").otherwise("too many cells")
+    )
+    broken = rows.where("_broken IS NOT NULL").select(
+        F.col("place.file").alias("file"), F.col("_broken").alias("record"), reason.alias("reason")
+    )
+    return intact.select(*_bound(intact, columns, headers, na_values), "place"), broken
