@@ -312,10 +312,22 @@ def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def without_equal_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """One row of each id and text, as a row delivered twice repeats nothing. Only texts of repeated ids move."""
+    repeated = docs.groupBy(F.col(id_col).alias("repeated")).count().where("count > 1 AND repeated IS NOT NULL")
+    repeated = repeated.select("repeated").checkpoint()
+    if repeated.isEmpty():
+        return docs
+    some = docs.join(repeated, docs[id_col] == repeated["repeated"], "left_semi").dropDuplicates([id_col, text_col])
+    # NULL ids match nothing and stay.
+    return docs.join(repeated, docs[id_col] == repeated["repeated"], "left_anti").unionByName(some)
+
+
 def spans_by_document(spark: SparkSession, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """id and all spans to remove from its text, for ids that have any."""
     folder = new_run_folder(spark, "repeats")
-    spans = repeated_spans(docs.where(docs[id_col].isNotNull()), id_col, text_col, folder)
+    docs = without_equal_rows(docs.where(docs[id_col].isNotNull()), id_col, text_col)
+    spans = repeated_spans(docs, id_col, text_col, folder)
     return spans.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
@@ -324,8 +336,9 @@ def repeats_removed(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
 
     Columns: the id, n_bytes, n_removed, n_spans (maximal removed runs) and
     kept_sha256 of the remaining bytes. NULL texts count as empty, and texts
-    under 100 bytes stay whole. Ids should be unique: rows of one id are taken
-    for one document. Rows without an id stay whole.
+    under 100 bytes stay whole. Ids should be unique: equal rows count as one,
+    and other rows of one id are taken for one document. Rows without an id stay
+    whole.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     return (
@@ -339,6 +352,7 @@ def repeats_removed(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
 def without_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The documents with repeated strings cut from their text; those of which nothing is left go.
 
+    Of rows that are equal in id and text one stays.
     A cut can fall inside a character, whose other bytes are dropped. A column
     n_chars, if there is one, is brought up to date.
     """
@@ -355,6 +369,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
             columns[at] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1]).filter(left)
 
+    docs = without_equal_rows(docs, "doc_id", "text")
     found = spans_by_document(spark, docs, "doc_id", "text").withColumnRenamed("id", "cut_id")
     joined = docs.join(found, docs["doc_id"] == found["cut_id"], "left").select(*(docs[c] for c in docs.columns), found["spans"])
     kept = joined.mapInArrow(cut, docs.schema)

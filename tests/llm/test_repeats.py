@@ -83,3 +83,11 @@ def test_copies_are_cut_from_documents(spark, make_docs):
 
 def test_empty_table(spark, make_docs):
     assert repeats.repeats_removed(spark, make_docs([])).count() == 0
+
+
+def test_a_row_delivered_twice_keeps_its_text_once(spark, make_docs):
+    text = "".join(f"word{i} " for i in range(80))
+    docs = make_docs([(7, text), (7, text), (9, f"new {text}"), (None, text), (None, text)])
+    kept = repeats.without_repeats(spark, docs).collect()
+    assert sorted((str(r.doc_id), r.text) for r in kept) == [("7", text), ("9", "new "), ("None", text), ("None", text)]
+    assert {r.n_removed for r in repeats.repeats_removed(spark, docs).collect() if r.doc_id == 7} == {0}
