@@ -28,7 +28,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizdir.llm.spans import BASE, SpanHashes, mixed
@@ -188,6 +189,7 @@ def suffixes(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 SUFFIX_ROWS = ["id", "start", "stop", "lead", "rest"]
+LATER_ROWS = [*SUFFIX_ROWS, "part", "last_lead", "last_rest"]
 
 
 def sort_suffixes(batches: Iterator[pa.RecordBatch], most: int = BLOCKS_SORTED) -> Iterator[pa.RecordBatch]:
@@ -248,6 +250,46 @@ def sort_suffixes(batches: Iterator[pa.RecordBatch], most: int = BLOCKS_SORTED)
         yield from pass_on(held.slice(stop))
 
 
+def later_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of suffixes sorted by lead, rest, id and start, those that equal the one before.
+
+    For the first of the partition that isn't known yet. It passes on with its lead and
+    rest, and with those of the partition's last suffix."""
+    before, head = None, None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = np.stack([batch.column(name).to_numpy() for name in ("lead", "rest")], axis=1)
+        if before is None:
+            head, before = batch.slice(0, 1), keys[0]
+            batch, keys = batch.slice(1), keys[1:]
+        again = pa.array((keys == np.concatenate([[before], keys])[:-1]).all(axis=1))
+        before = keys[-1] if len(keys) else before
+        found = batch.select(["id", "start", "stop"]).filter(again)
+        nothing = pa.nulls(found.num_rows, pa.int64())
+        yield pa.RecordBatch.from_arrays([*found.columns, *[nothing] * (len(LATER_ROWS) - 3)], LATER_ROWS)
+    if head is not None:
+        part = TaskContext.get().partitionId()
+        ends = [pa.array([int(value)], pa.int64()) for value in (part, *before)]
+        yield pa.RecordBatch.from_arrays([*head.select(SUFFIX_ROWS).columns, *ends], LATER_ROWS)
+
+
+def repeated_singles(single: DataFrame, folder: str) -> DataFrame:
+    """id, start and stop of each single suffix that an equal one comes before.
+
+    They are sorted over all tasks, so even the copies of a very common suffix are dealt
+    out evenly. One row per task then tells whether its first suffix goes on from the last."""
+    kind = single.schema["id"].dataType.simpleString()
+    order, spans = ["lead", "rest", "id", "start"], ["id", "start", "stop"]
+    columns = f"id {kind}, " + ", ".join(f"{name} long" for name in LATER_ROWS[1:])
+    ordered = single.repartitionByRange(*order).sortWithinPartitions(*order)
+    found = write_table(ordered.mapInArrow(later_suffixes, columns), f"{folder}/later")
+    heads = found.where("part IS NOT NULL")
+    last = F.lag(F.struct("last_lead", "last_rest")).over(Window.orderBy("part"))
+    heads = heads.withColumn("last", last).where("last.last_lead = lead AND last.last_rest = rest")
+    return found.where("part IS NULL").select(*spans).union(heads.select(*spans))
+
+
 def repeated_spans(docs: DataFrame, id_col: str, text_col: str, folder: str) -> DataFrame:
     """id, start and stop of spans to remove; spans may overlap."""
     kind = docs.schema[id_col].dataType.simpleString()
@@ -273,11 +315,8 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, folder: str) ->
         .mapInArrow(sort_suffixes, f"id {kind}, start long, stop long, lead long, rest long"),
         f"{folder}/suffixes",
     )
-    single = found.where("lead IS NOT NULL")
-    earliest = single.groupBy("lead", "rest").agg(F.min(F.struct("id", "start")).alias("earliest"))
-    later = single.join(earliest, ["lead", "rest"]).where(F.struct("id", "start") != F.col("earliest"))
-    spans = ["id", "start", "stop"]
-    return copies.union(found.where("lead IS NULL").select(*spans)).union(later.select(*spans))
+    later = repeated_singles(found.where("lead IS NOT NULL"), folder)
+    return copies.union(found.where("lead IS NULL").select("id", "start", "stop")).union(later)
 
 
 def merged(starts: np.ndarray, stops: np.ndarray) -> list[tuple[int, int]]:
