@@ -124,6 +124,7 @@ def page_records(parsed: DataFrame, provinces: DataFrame, first_per_page: bool =
         "province_key",
         "page_num",
         "province_rank",
+        "fetched_at",
     )
 
 
