@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pathlib import Path
 
+from pyspark.sql import functions as F
 from small_pages import FIRST, PAGE, A, C, ids, listing_page
 
 from bizdir.operators import crawl
-from bizdir.plans import build, enrich
+from bizdir.plans import build, enrich, listing, pages
 from bizdir.sources.page_store import PageStore, PageTable
 from bizdir.sources.store import Tables
 
@@ -56,3 +57,14 @@ def test_a_later_build_reads_only_the_bodies_it_walks(spark, folder):
             file.with_name(f".{file.name}.crc").unlink()
     again = build.build_directory(spark, folder, f"{folder}/second", earlier=[f"{folder}/first"])
     assert C in ids(again) and A in ids(again)
+
+
+def test_fetch_times_do_not_depend_on_the_session(spark, folder):
+    zone, found = spark.conf.get("spark.sql.session.timeZone"), []
+    for other in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", other)
+        stored = pages.stored_pages(spark, folder).select("page_id", F.col("fetched_at").cast("string"))
+        items = listing.listing_items(spark, folder).select("page_id", F.col("fetched_at").cast("string"))
+        found.append((sorted(stored.collect()), sorted(items.collect())))
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found[0] == found[1] and found[0][0][0].fetched_at == "2026-01-01 00:00:00"
