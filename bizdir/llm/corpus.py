@@ -26,7 +26,6 @@ from bizdir.llm import (
     toxicity,
     urls,
 )
-from bizdir.sources.store import new_run_folder, write_table
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -56,7 +55,7 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document's tokens lie in written training sequences of 2048 tokens, and their checksum there."""
     sequences = packing.pack_documents(spark, read(spark, folder, "documents"), vocabulary("word_bpe_49k.json"), 2048)
-    return packing.check_sums(write_table(sequences, f"{new_run_folder(spark, 'sequences')}/packed"))
+    return packing.check_sums(sequences)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -86,9 +86,23 @@ def test_pieces_that_never_fit_together_are_settled(spark, monkeypatch):
     rounds = []
     write = packing.write_table
     monkeypatch.setattr(packing, "write_table", lambda *a: rounds.append(a) or (write(*a) if len(rounds) < 9 else pytest.fail("no end")))
-    pieces = spark.range(500).selectExpr("id AS row", "55L AS length", "xxhash64(id) AS order")
-    placed = packing.pack_pieces(spark, pieces, 100, new_run_folder(spark, "test")).collect()
-    assert len({r.sequence_id for r in placed}) == len({r.row for r in placed}) == len(placed) == 500
+    ids = "CAST(repeat('ab', 55) AS BINARY) AS ids"
+    pieces = spark.range(500).selectExpr("id", "0 AS piece", "0L AS start", "55L AS length", ids, "id AS row")
+    placed = packing.pack_pieces(spark, pieces, 100, 2, new_run_folder(spark, "test")).collect()
+    assert len({r.sequence_id for r in placed}) == len({r.pieces[0].id for r in placed}) == len(placed) == 500
+
+
+def test_pieces_packed_again_keep_their_tokens(spark, make_docs, tokenizers, monkeypatch):
+    """Many small tasks leave gaps; later rounds fill them and lose no token."""
+    monkeypatch.setattr(packing, "PIECES_PER_TASK", 60)
+    file, rng = f"{tokenizers}/word_bpe_49k.json", random.Random(4)
+    rows = [(f"doc {i}", " ".join(rng.choices(["stone", "river", "lantern"], k=rng.randrange(60)))) for i in range(400)]
+    docs = spark.createDataFrame(rows, "name string, text string")
+    found = packing.pack_documents(spark, docs, file, 64, id_col="name").collect()
+    tokens = {p.name: r.tokens[p.offset : p.offset + p.length] for r in found for p in r.pieces}
+    assert tokens == {name: ids_of(file, text).tolist() for name, text in rows}
+    lengths = np.sort([len(ids) for ids in tokens.values()])[::-1]
+    assert len(found) <= 1.03 * len(packing.sum_of_squares(lengths, 64)[2])  # what one task for all would need
 
 
 def test_stored_tokens_round_trip(spark, make_docs, tokenizers, tmp_path):
