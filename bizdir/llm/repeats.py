@@ -17,7 +17,8 @@ one row, a block, stands for some thirty of them.
    same way. Each range lists all suffixes that start in its blocks, truncated to
    LENGTH bytes, and sorts them by multikey quicksort. Equal neighbours are repeats.
    Anchors that a range shares with the next one, or that very many blocks share,
-   are settled by a last comparison of single suffixes across all ranges.
+   are sorted in several lots. The first of equal suffixes in each lot then takes
+   part in a last comparison across all ranges.
 3. The repeated spans are cut out of each document.
 """
 
@@ -43,7 +44,7 @@ GRAM = 32
 PART = 1 << 18
 
 # Blocks whose suffixes are sorted together, which bounds a task's memory; an
-# anchor that more blocks share is settled by single suffixes.
+# anchor that more blocks share is sorted in several lots.
 BLOCKS_SORTED = 8192
 
 POSITION = (1 << 24) - 1
@@ -195,8 +196,9 @@ LATER_ROWS = [*SUFFIX_ROWS, "part", "last_lead", "last_rest"]
 def sort_suffixes(batches: Iterator[pa.RecordBatch], most: int = BLOCKS_SORTED) -> Iterator[pa.RecordBatch]:
     """Repeated spans (id, start, stop) of blocks sorted by key, id and start.
 
-    Suffixes of the first and the last anchor, and of very common ones, pass on
-    unsettled, with their leading bytes and a hash of all as lead and rest.
+    Other ranges or lots may hold earlier copies of the first and the last anchor's
+    suffixes, and of very common ones. The first of equals passes on alone for
+    each lot, with its leading bytes and a hash of the others as lead and rest.
     """
 
     def rows(blocks: pa.Table, block: np.ndarray, *columns: np.ndarray | None) -> pa.RecordBatch:
@@ -204,7 +206,8 @@ def sort_suffixes(batches: Iterator[pa.RecordBatch], most: int = BLOCKS_SORTED)
         given = [pa.nulls(len(block), pa.int64()) if c is None else pa.array(c) for c in columns]
         return pa.RecordBatch.from_arrays([ids, *given], SUFFIX_ROWS)
 
-    def settle(blocks: pa.Table) -> pa.RecordBatch:
+    def settle(blocks: pa.Table, whole: bool = True) -> Iterator[pa.RecordBatch]:
+        """The blocks' repeated spans; unless they are the ``whole`` of their anchors, also what passes on."""
         block, start, words = suffixes(blocks)
         order, equal = multikey_sort(words)
         again = np.zeros(len(block), bool)
@@ -214,16 +217,18 @@ def sort_suffixes(batches: Iterator[pa.RecordBatch], most: int = BLOCKS_SORTED)
         new[1:] = (hits[1:] != hits[:-1] + 1) | (block[hits[1:]] != block[hits[:-1]])
         first = np.flatnonzero(new)
         last = np.append(first[1:], len(hits)) - 1 if len(hits) else first
-        return rows(blocks, block[hits[first]], start[hits[first]], start[hits[last]] + LENGTH, None, None)
+        yield rows(blocks, block[hits[first]], start[hits[first]], start[hits[last]] + LENGTH, None, None)
+        if whole:
+            return
+        block, start, words = block[~again], start[~again], words[~again]
+        rest = np.zeros(len(words), np.uint64)
+        for column in range(1, words.shape[1]):
+            rest = mixed(rest * np.uint64(BASE) + words[:, column])
+        yield rows(blocks, block, start, start + LENGTH, words[:, 0].view(np.int64), rest.view(np.int64))
 
     def pass_on(blocks: pa.Table) -> Iterator[pa.RecordBatch]:
         for at in range(0, len(blocks), most):
-            some = blocks.slice(at, most)
-            block, start, words = suffixes(some)
-            rest = np.zeros(len(words), np.uint64)
-            for column in range(1, words.shape[1]):
-                rest = mixed(rest * np.uint64(BASE) + words[:, column])
-            yield rows(some, block, start, start + LENGTH, words[:, 0].view(np.int64), rest.view(np.int64))
+            yield from settle(blocks.slice(at, most), whole=False)
 
     held, edge = None, True  # blocks not yet sorted; whether the first of them are at the range's edge
     for batch in batches:
@@ -238,7 +243,7 @@ def sort_suffixes(batches: Iterator[pa.RecordBatch], most: int = BLOCKS_SORTED)
                 held = None if edge else held.slice(same)
             else:
                 stop = int(np.searchsorted(key[: most + 1] == key[most], True))
-                yield settle(held.slice(0, stop))
+                yield from settle(held.slice(0, stop))
                 held = held.slice(stop)
             if edge:
                 break
@@ -246,7 +251,7 @@ def sort_suffixes(batches: Iterator[pa.RecordBatch], most: int = BLOCKS_SORTED)
         key = held.column("key").to_numpy()
         stop = int(np.argmax(key == key[-1]))
         if stop:
-            yield settle(held.slice(0, stop))
+            yield from settle(held.slice(0, stop))
         yield from pass_on(held.slice(stop))
 
 

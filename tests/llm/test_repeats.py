@@ -48,18 +48,20 @@ def test_equals_brute_force(spark, make_docs):
 
 
 @pytest.mark.parametrize("most", [3, 50])
-def test_common_anchors_pass_on_whole(most):
-    """Few blocks at once: what is settled and what passes on still hold every suffix repeat."""
+def test_common_anchors_keep_every_repeat(most):
+    """Few blocks at once: what is settled and what the last comparison finds are all repeats, and no more."""
     blocks = [(k, i, 0, bytes([k]) * 60 + f"{i % 3:050}".encode()) for k in range(1, 9) for i in range(4 * k)]
     table = pa.table(dict(zip(["key", "id", "start", "block"], zip(*blocks, strict=True), strict=True)))
+    # Ids that tell the keys apart, in the same order.
+    table = table.set_column(1, "id", pa.array([100 * k + i for k, i, *_ in blocks]))
     found = pa.Table.from_batches(repeats.sort_suffixes(iter(table.to_batches(max_chunksize=7)), most)).to_pylist()
-    settled = [k for k in range(2, 8) if 4 * k <= most]  # neither at an edge nor too common
+    again = [(r["id"], s) for r in found if r["lead"] is None for s in range(r["start"], r["stop"] - 99)]
+    passed = sorted((r["lead"], r["rest"], r["id"], r["start"]) for r in found if r["lead"] is not None)
+    again += [b[2:] for a, b in zip(passed, passed[1:], strict=False) if a[:2] == b[:2]]
     # The first ten strings of a block are the same in all blocks of its key, the last in every third.
-    spans = [(k, i, 110 if i > 2 else 109) for k in settled for i in range(1, 4 * k)]
-    assert [r["stop"] - r["start"] for r in found if r["lead"] is None] == [size for _, _, size in spans]
-    passed = [(r["lead"], r["rest"]) for r in found if r["lead"] is not None]
-    assert len(passed) == 11 * sum(4 * k for k in range(1, 9) if k not in settled)
-    assert len(set(passed)) == 13 * (8 - len(settled))
+    assert sorted(again) == [(100 * k + i, s) for k, i, *_ in blocks for s in range(11) if i > (2 if s == 10 else 0)]
+    settled = [k for k in range(2, 8) if 4 * k <= most]  # neither at an edge nor too common
+    assert {r[2] // 100 for r in passed} == set(range(1, 9)) - set(settled)
 
 
 def test_long_text_is_read_in_parts(monkeypatch):
