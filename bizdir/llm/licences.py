@@ -13,27 +13,56 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Customary notices of common licences, and opening paragraphs of their texts.
+# Licences by their SPDX identifiers, with the names that notices give them.
+NAMES = {
+    "Apache-2.0": "Apache License, Version 2.0",
+    "BSD-2-Clause": "BSD 2-Clause License",
+    "BSD-3-Clause": "BSD 3-Clause License",
+    "ISC": "ISC License",
+    "MIT": "MIT License",
+    "MPL-2.0": "Mozilla Public License, version 2.0",
+    "GPL-2.0": "GNU General Public License, version 2",
+    "GPL-3.0": "GNU General Public License, version 3",
+    "LGPL-3.0": "GNU Lesser General Public License, version 3",
+}
+
+# Customary notices of common licences, and the opening sentences of their texts: whole, and as
+# far as the first line of a wrapped copy goes. BSD and GPL are sentences that all versions share.
 TEMPLATES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License"),
-    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License"),
+    ("Apache-2.0", "Version 2.0, January 2004"),
+    ("BSD", "Redistribution and use in source and binary forms, with or without"),
+    (
+        "BSD",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted "
+        "provided that the following conditions are met:",
+    ),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("ISC", "Licensed under the ISC License"),
+    ("GPL", "This program is free software: you can redistribute it and/or modify"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any"),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3"),
-    ("MIT", "Released under the MIT License"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy"),
     (
         "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         'associated documentation files (the "Software"), to deal in the Software without restriction',
     ),
+    (
+        "MIT",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+        'associated documentation files (the "Software"), to deal in the Software without restriction, including '
+        "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+        "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
+        "following conditions:",
+    ),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    *((key, f"{verb} under the {name}") for key, name in NAMES.items() for verb in ("Licensed", "Released")),
+    *((key, f"SPDX-License-Identifier: {key}") for key in NAMES),
 ]
 
 LEAST_DICE = 0.8

@@ -61,6 +61,24 @@ def test_licences_equal_plain_dice(spark, make_docs):
     assert {r.line_number: (r.licence, r.dice) for r in found} == expected and expected
 
 
+def test_usual_notices_are_found_and_near_misses_are_not(make_docs):
+    """The notices are quoted from public licences; the near misses are made up for the test."""
+    notices = {
+        "Licensed under the MIT License.": "MIT",
+        "# SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+        "// SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy": "MIT",
+        "Redistribution and use in source and binary forms, with or without": "BSD",
+        'Licensed under the Apache License, Version 2.0 (the "License");': "Apache-2.0",
+        "   Version 2.0, January 2004": "Apache-2.0",
+        "This program is free software: you can redistribute it and/or modify": "GPL",
+    }
+    misses = ["Licensed under the terms of your order", "Permission is hereby refused to any person without a ticket",
+              "The program is free for all visitors", "Version 2.1, January 2014", "Redistribution of seats in both houses"]
+    found = licences.find_licences(make_docs([(1, "\n".join(notices)), (2, "\n".join(misses))])).collect()
+    assert {r.line: r.licence for r in found} == notices and {r.doc_id for r in found} == {1}
+
+
 def test_repeated_words_equal_a_window_search():
     rng = random.Random(2)
     for size in (0, 5, 8, 9, 60, 300):
