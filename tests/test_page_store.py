@@ -24,6 +24,21 @@ def test_repeats_and_replays_add_nothing(spark, tmp_path):
     assert sorted(store.pages().collect()) == sorted(spark.createDataFrame([*FIRST, later.collect()[1]], PAGE).collect())
 
 
+def test_a_load_reads_each_arriving_page_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    arriving = spark.createDataFrame([*FIRST, FIRST[0]], PAGE)
+    store = PageStore(spark, f"{tmp_path}/store", buckets=3)
+    store.add(arriving.mapInArrow(counted, arriving.schema), 0)
+    assert read.value == len(FIRST) + 1
+    assert ids(store.pages(), "page_id") == [*range(1, 9)]
+
+
 def test_builds_from_a_store_equal_those_from_a_table(spark, folder):
     plain = {r.tax_id: r for r in build.build_directory(spark, folder, f"{folder}/a").collect()}
     rich = sorted(enrich.enrich_directory(spark, folder, f"{folder}/b", earlier=[f"{folder}/a"]).collect())
