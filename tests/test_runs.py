@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from small_pages import FIRST, PAGE, A, B, C, D, ids, listing_page
+from small_pages import FIRST, PAGE, SETTINGS, A, B, C, D, ids, listing_page
 
 from bizdir.operators import crawl
 from bizdir.plans import build, enrich, pages, publish
@@ -39,6 +39,18 @@ def test_only_needed_pages_are_walked(spark, folder):
     assert [(r.page_id, r.phone) for r in fields.collect()] == [(7, "0907654321")]
 
 
+def test_full_provinces_are_not_walked_again(spark, folder):
+    first, second = f"{folder}/first", f"{folder}/second"
+    build.build_directory(spark, folder, first)
+    full = [("north", "North", "/north", 1, True, 1, 2)]
+    spark.createDataFrame(full, SETTINGS).write.mode("overwrite").parquet(f"{folder}/province_settings.parquet")
+    spark.createDataFrame([listing_page(9, "north", 3, [C])], PAGE).write.mode("append").parquet(
+        f"{folder}/crawl_pages.parquet"
+    )
+    assert ids(build.build_directory(spark, folder, second, earlier=[first])) == [A, B]
+    assert spark.read.parquet(f"{second}/latest_pages").isEmpty()
+
+
 def test_stored_pages_keep_one_of_each_delivery(spark, folder):
     spark.createDataFrame(FIRST[:2], PAGE).write.mode("append").parquet(f"{folder}/crawl_pages.parquet")
     assert ids(pages.stored_pages(spark, folder), "page_id") == list(range(1, 9))
