@@ -14,7 +14,9 @@ one row, a block, stands for some thirty of them.
    whole copies, and which share an anchor but differ around it. A block at the
    edge of a range counts as one that may differ.
 2. Blocks of the second kind are fetched with their text and dealt to ranges in the
-   same way. Each range lists all suffixes that start in its blocks, truncated to
+   same way. Those of an anchor that many share, such as the edges of a very common
+   passage, are first cut finer, so that only strings with a long middle in common
+   meet. Each range lists all suffixes that start in its blocks, truncated to
    LENGTH bytes, and sorts them by multikey quicksort. Equal neighbours are repeats.
    Anchors that a range shares with the next one, or that very many blocks share,
    are sorted in several lots. The first of equal suffixes in each lot then takes
@@ -35,7 +37,7 @@ from pyspark.sql import functions as F
 
 from bizdir.llm.spans import BASE, SpanHashes, mixed
 from bizdir.llm.text import packed_texts, rows_of, slices, unpacked
-from bizdir.sources.store import new_run_folder, write_table
+from bizdir.sources.store import bounded_broadcast, new_run_folder, write_table
 
 LENGTH = 100
 GRAM = 32
@@ -47,6 +49,10 @@ PART = 1 << 18
 # anchor that more blocks share is sorted in several lots.
 BLOCKS_SORTED = 8192
 
+# An anchor of more blocks than this is common. Its strings meet by their middle
+# instead: neighbours in groups of STEP, by the bytes that all strings of a group hold.
+COMMON_BLOCKS, STEP = 256, 12
+
 POSITION = (1 << 24) - 1
 
 
@@ -142,15 +148,36 @@ def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield from output(held, False)
 
 
+def finer_blocks(block: bytes) -> Iterator[tuple[int, int, int]]:
+    """A block of a common anchor in parts: key, first and last string's start.
+
+    Equal strings hold their anchor at the same place, so they fall into groups of
+    the same number, whose common bytes are equal as well."""
+    low = SpanHashes(np.frombuffer(block, np.uint8)).of_length(GRAM) & ~np.uint64(POSITION)
+    anchor, last = int(np.argmin(low)), len(block) - LENGTH
+    for group in range((anchor - last) // STEP, anchor // STEP + 1):
+        stop = anchor - group * STEP
+        start = stop - STEP + 1
+        middle = hashlib.blake2b(block[stop : start + LENGTH], digest_size=8).digest()
+        yield int.from_bytes(middle, "little", signed=True), max(start, 0), min(stop, last)
+
+
 def cut_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The text of each listed block."""
     for batch in slices(batches, "packed"):
         for i, text in enumerate(unpacked(batch.column("packed"))):
-            found = batch.column("blocks").slice(i, 1).flatten()
-            start, n, key = (found.field(name) for name in ("start", "n", "key"))
-            cut = [text[s : s + c - 1 + LENGTH] for s, c in zip(start.to_pylist(), n.to_pylist(), strict=True)]
+            keys, starts, cut = [], [], []
+            for found in batch.column("blocks")[i].as_py():
+                start = found["start"]
+                block = text[start : start + found["n"] - 1 + LENGTH]
+                parts = finer_blocks(block) if found["common"] else [(found["key"], 0, found["n"] - 1)]
+                for key, first, last in parts:
+                    keys.append(key)
+                    starts.append(start + first)
+                    cut.append(block[first : last + LENGTH])
             ids = batch.column("id").take(pa.array(np.zeros(len(cut), np.int64) + i))
-            yield pa.RecordBatch.from_arrays([key, ids, start, pa.array(cut, pa.binary())], ["key", "id", "start", "block"])
+            columns = [pa.array(keys, pa.int64()), ids, pa.array(starts, pa.int64()), pa.array(cut, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "id", "start", "block"])
 
 
 def multikey_sort(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -309,7 +336,11 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, folder: str) ->
         f"{folder}/blocks",
     )
     copies = compared.where("copy").select("id", "start", (F.col("start") + F.col("n") - 1 + LENGTH).alias("stop"))
-    differing = compared.where("NOT copy").groupBy("id").agg(F.collect_list(F.struct("start", "n", "key")).alias("blocks"))
+    differing = compared.where("NOT copy")
+    common = differing.groupBy("key").count().where(F.col("count") > COMMON_BLOCKS).select("key", F.lit(True).alias("common"))
+    common = bounded_broadcast(write_table(common, f"{folder}/common"))
+    differing = differing.join(common, "key", "left").withColumn("common", F.coalesce("common", F.lit(False)))
+    differing = differing.groupBy("id").agg(F.collect_list(F.struct("start", "n", "key", "common")).alias("blocks"))
     order = ["key", "id", "start"]
     found = write_table(
         packed_texts(docs, id_col, text_col)

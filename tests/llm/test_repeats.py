@@ -93,3 +93,28 @@ def test_a_row_delivered_twice_keeps_its_text_once(spark, make_docs):
     kept = repeats.without_repeats(spark, docs).collect()
     assert sorted((str(r.doc_id), r.text) for r in kept) == [("7", text), ("9", "new "), ("None", text), ("None", text)]
     assert {r.n_removed for r in repeats.repeats_removed(spark, docs).collect() if r.doc_id == 7} == {0}
+
+
+def test_edges_of_a_common_passage_do_not_meet(spark, make_docs, monkeypatch):
+    """Each copy stands in other text, so almost no string at its edges has to be compared again."""
+    rng = random.Random(8)
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(400))
+    around = ["".join(rng.choice("ijklmnop ") for _ in range(300)) for _ in range(60)]
+    rows = [(i, f"{text[:150]}{passage}{text[150:]}") for i, text in enumerate(around)]
+    monkeypatch.setattr(repeats, "COMMON_BLOCKS", 10)
+    found = repeats.repeats_removed(spark, make_docs(rows)).collect()
+    assert {r[0]: tuple(r)[1:] for r in found} == brute_force(rows)
+    keys = {}
+    for _, text in rows:
+        raw = text.encode()
+        _, starts, counts, *_ = repeats.find_blocks(np.frombuffer(raw, np.uint8), np.array([len(raw)]))
+        for start, count in zip(starts, counts, strict=True):
+            parts = list(repeats.finer_blocks(raw[start : start + count - 1 + 100]))
+            assert sorted(at for _, a, b in parts for at in range(a, b + 1)) == list(range(count))
+            for key, a, b in parts:
+                for at in range(start + a, start + b + 1):
+                    keys.setdefault(key, []).append(raw[at : at + 100])
+    single = {s for s in (s for held in keys.values() for s in held) if s not in passage.encode()}
+    meeting = sum(s in single for held in keys.values() if len(held) > repeats.STEP for s in held)
+    assert meeting <= 2 * (repeats.STEP - 1) * len(rows)
+    assert all(len({key for key, held in keys.items() if s in held}) == 1 for s in list(single)[:50])
