@@ -13,6 +13,10 @@ pairs that the model has. Documents are read in chunks. A chunk's words and pair
 each with the documents that hold it, go to the shards of the model that know them,
 and what comes back is each document's sum. So neither the model nor a common word
 has to fit into one task.
+
+Word pairs take more room than the texts they come from. So they are counted, valued
+and looked up in several parts, one after another, and each step's files go when the
+next has what it needs.
 """
 
 from __future__ import annotations
@@ -28,7 +32,7 @@ from pyspark.sql import functions as F
 
 from bizdir.llm.spans import SpanHashes
 from bizdir.llm.text import bucket, packed_texts, slices, unpacked
-from bizdir.sources.store import bounded_broadcast, new_run_folder, write_table
+from bizdir.sources.store import bounded_broadcast, drop_table, new_run_folder, shuffles_removed, write_table
 
 SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r "))
 
@@ -43,6 +47,9 @@ OTHER_MODEL = 0x5BD1E995A3C7
 # Bytes of text in a chunk, and to each shard of the model; shards there are at least.
 CHUNK_BYTES, LEAST_SHARDS = 1 << 23, 64
 
+# Parts in which pairs are shuffled, which bounds what lies on disk at once.
+PARTS = 3
+
 # A document is rejected when its log perplexity exceeds the median of trusted
 # documents in its language by more than TIMES the excess at their quantile HIGH.
 HIGH, TIMES = 0.95, 2.5
@@ -85,8 +92,19 @@ def word_pairs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return np.repeat(np.arange(len(texts)), held + (held > 0)), line[:-1], line[1:], sizes
 
 
-def count_pairs(packed: DataFrame) -> DataFrame:
-    """model, first, second and n: how often each pair stands in the model's texts."""
+def write_parts(make: Callable[[int], DataFrame], path: str) -> DataFrame:
+    """Write each of PARTS tables after the one before, and read them as one."""
+    paths = [f"{path}/{part}" for part in range(PARTS)]
+    for part, one in enumerate(paths):
+        spark = write_table(make(part), one).sparkSession
+    return spark.read.parquet(*paths)
+
+
+def count_pairs(packed: DataFrame, part: int = 0, parts: int = 1) -> DataFrame:
+    """model, first, second and n: how often each pair stands in the model's texts.
+
+    Of several parts, each has the pairs of other first words.
+    """
     names = ["model", "first", "second", "n"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,7 +112,7 @@ def count_pairs(packed: DataFrame) -> DataFrame:
             text, first, second, _ = word_pairs(unpacked(batch.column("packed")))
             model = batch.column("model").to_numpy()[text]
             for number in (0, 1):
-                own = np.flatnonzero(model == number)
+                own = np.flatnonzero((model == number) & (first % parts == part))
                 _, at, n = np.unique(pair_code(first[own], second[own]), return_index=True, return_counts=True)
                 columns = np.full(len(n), number), first[own][at], second[own][at], n
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
@@ -159,15 +177,23 @@ def train(pairs: DataFrame, folder: str) -> tuple[DataFrame, dict[int, float]]:
     after_it = (F.col("n") - discount(F.col("n"), taken)) / F.col("total")
     added = F.log1p(after_it / (F.col("left_over") * F.col("p")))
     log_unknown = F.when(F.col("model") == 0, unknown.get(0, 0.0)).otherwise(unknown.get(1, 0.0))
-    values = words.select("model", F.col("word").alias("code"), (F.log("p") + F.log("left_over") - log_unknown).alias("value"))
-    values = values.union(
-        pairs.where("n > 1")
-        .join(firsts, ["model", "first"])
-        .join(seconds, ["model", "second"])
-        .select("model", pair_code_of(F.col("first"), F.col("second")), added)
-    )
     code = F.when(F.col("model") == 0, F.col("code")).otherwise(F.col("code").bitwiseXOR(F.lit(OTHER_MODEL)))
-    return values.select(code.alias("code"), "value"), unknown
+
+    def values(part: int) -> DataFrame:
+        chosen = words.where(F.col("word") % PARTS == part)
+        own_value = F.log("p") + F.log("left_over") - log_unknown
+        return (
+            chosen.select("model", F.col("word").alias("code"), own_value.alias("value"))
+            .union(
+                pairs.where((F.col("n") > 1) & (F.col("first") % PARTS == part))
+                .join(firsts, ["model", "first"])
+                .join(seconds, ["model", "second"])
+                .select("model", pair_code_of(F.col("first"), F.col("second")), added)
+            )
+            .select(code.alias("code"), "value")
+        )
+
+    return write_parts(values, f"{folder}/values"), unknown
 
 
 def squeezed(*columns: np.ndarray) -> bytes:
@@ -267,7 +293,9 @@ def add_up(rows: pa.Table) -> pa.Table:
     return pa.table({**columns, "value": total})
 
 
-def score(docs: DataFrame, values: DataFrame, unknown: dict[int, float], id_col: str, text_col: str, lang_col: str) -> DataFrame:
+def score(
+    docs: DataFrame, values: DataFrame, unknown: dict[int, float], folder: str, id_col: str, text_col: str, lang_col: str
+) -> DataFrame:
     """id, lang, n_words and log_perplexity (mean per word and the text's end; NULL for a text without words)."""
     kind = docs.schema[id_col].dataType.simpleString()
     model = F.lit(next(iter(unknown), 0)) if len(unknown) < 2 else half(docs[id_col])
@@ -278,17 +306,23 @@ def score(docs: DataFrame, values: DataFrame, unknown: dict[int, float], id_col:
         F.coalesce(docs[text_col], F.lit("")).alias("text"),
     )
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(LEAST_SHARDS, -(-size // CHUNK_BYTES))
+    shards = max(LEAST_SHARDS, -(-size // (CHUNK_BYTES * PARTS)))
     lists = f"id array<{kind}>, lang array<string>, model array<long>, n_words array<long>"
-    asked = rows.mapInArrow(asker(shards), f"chunk long, shard long, asked binary, {lists}")
     shard = F.shiftright(F.shiftright("code", CODE_BITS // 2) * F.lit(shards), CODE_BITS // 2).cast("long")
-    scored = (
-        asked.groupBy("shard")
-        .cogroup(values.withColumn("shard", shard).groupBy("shard"))
-        .applyInArrow(answer, f"chunk long, asked binary, {lists}")
-        .groupBy("chunk")
-        .applyInArrow(add_up, f"id {kind}, lang string, model long, n_words long, value double")
-    )
+
+    def sums(part: int) -> DataFrame:
+        asked = rows.where(bucket(F.col("id"), F.lit("part"), parts=PARTS) == part).mapInArrow(
+            asker(shards), f"chunk long, shard long, asked binary, {lists}"
+        )
+        return (
+            asked.groupBy("shard")
+            .cogroup(values.withColumn("shard", shard).groupBy("shard"))
+            .applyInArrow(answer, f"chunk long, asked binary, {lists}")
+            .groupBy("chunk")
+            .applyInArrow(add_up, f"id {kind}, lang string, model long, n_words long, value double")
+        )
+
+    scored = write_parts(sums, f"{folder}/scored")
     log_unknown = F.when(F.col("model") == 0, unknown.get(0, 0.0)).otherwise(unknown.get(1, 0.0))
     mean = -(F.col("value") / (F.col("n_words") + 1) + log_unknown)
     return scored.select("id", "lang", "n_words", F.when(F.col("n_words") > 0, mean).alias("log_perplexity"))
@@ -337,9 +371,15 @@ def judge_quality(
     )
     texts = packed_texts(docs, id_col, text_col).join(trusted, "id", "left_semi")
     texts = texts.withColumn("model", (1 - half(F.col("id"))).cast("long"))
-    pairs = write_table(count_pairs(texts), f"{folder}/pairs")
-    values, unknown = train(pairs, folder)
-    scored = write_table(score(docs, values, unknown, id_col, text_col, lang_col), f"{folder}/scored")
+    with shuffles_removed(spark):
+        texts = write_table(texts.select("model", "packed"), f"{folder}/texts")
+        pairs = write_parts(lambda part: count_pairs(texts, part, PARTS), f"{folder}/pairs")
+        drop_table(spark, f"{folder}/texts")
+        values, unknown = train(pairs, folder)
+        for done in ("pairs", "follows", "words"):
+            drop_table(spark, f"{folder}/{done}")
+        scored = score(docs, values, unknown, folder, id_col, text_col, lang_col)
+        drop_table(spark, f"{folder}/values")
     rows = scored.join(trusted.withColumn("trusted", F.lit(True)), "id", "left")
     weight = F.sqrt(F.least(F.lit(1.0), F.greatest("n_words", F.lit(1)) / FULL_LENGTH))
     rows = with_level(rows, "middle", F.col("log_perplexity"), 0.5)

@@ -197,6 +197,26 @@ def test_quality_keeps_prose(spark, make_docs):
     assert {r.doc_id for r in unlabelled.where("NOT kept").collect()} == {202, 203}
 
 
+def test_quality_frees_what_it_needs_no_more(spark, make_docs, monkeypatch, tmp_path):
+    """Word pairs outgrow the texts, so neither their tables nor the shuffles' files may pile up."""
+    monkeypatch.setattr(perplexity, "new_run_folder", lambda *_: str(tmp_path))
+    rng = random.Random(6)
+    docs = make_docs([(i, prose(rng, 80)) for i in range(40)], "lang string, key int")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(40)], "doc_id long, quality int, toxic int")
+    assert perplexity.judge_quality(spark, docs, labels).count() == 40
+    for name in ("texts", "pairs", "follows", "words", "values"):
+        assert spark.read.parquet(str(tmp_path / name)).count() == 0
+
+
+def test_parts_of_word_pairs_add_up(spark, make_docs):
+    from bizdir.llm.text import packed_texts
+
+    rng = random.Random(7)
+    texts = packed_texts(make_docs([(i, prose(rng, 40)) for i in range(20)]), "doc_id", "text").selectExpr("*", "id % 2 AS model")
+    parts = [row for part in range(3) for row in perplexity.count_pairs(texts, part, 3).collect()]
+    assert sorted(parts) == sorted(perplexity.count_pairs(texts).collect())
+
+
 def test_leaks_are_found_and_near_misses_are_not(spark, make_docs):
     rng = random.Random(6)
     names = [f"{a}{b}" for a in ("ar", "be", "cor", "du") for b in ("lin", "mott", "nax", "pell", "quist")]
