@@ -30,6 +30,10 @@ BLOCK_TOKENS = 1 << 18
 # A pair must occur this often in a block to get a symbol.
 FREQUENT = 12
 
+# Pairs are first counted by slots that several may share, so only those in
+# well-filled slots need sorting.
+SLOTS, SLOT_FACTOR = 1 << 18, 40503
+
 # A space with white space before it; the vocabulary may join the two.
 JOINED_SPACE = re.compile(r"\s ")
 
@@ -52,21 +56,27 @@ def compress(symbols: np.ndarray, first_new: int) -> tuple[np.ndarray, np.ndarra
     rules, sizes = np.zeros((0, 2), np.int64), np.zeros(0, np.int64)
     while len(symbols) > 1:
         pairs = symbols[:-1] << 32 | symbols[1:]
-        ordered = np.sort(pairs)
+        slots = (symbols[:-1] * SLOT_FACTOR + symbols[1:]) & (SLOTS - 1)
+        ordered = np.sort(pairs[np.bincount(slots, minlength=SLOTS)[slots] >= FREQUENT])
         starts = np.flatnonzero(np.diff(ordered, prepend=-1))
         counts = np.diff(starts, append=len(ordered))
-        if counts.max() < FREQUENT:
+        if counts.max(initial=0) < FREQUENT:
             break
         chosen = ordered[starts[counts >= max(FREQUENT, counts.max() // 8)]]
-        rule = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
-        at = np.flatnonzero(chosen[rule] == pairs)
+        taken = np.zeros(SLOTS, bool)
+        taken[((chosen >> 32) * SLOT_FACTOR + (chosen & 0xFFFFFFFF)) & (SLOTS - 1)] = True
+        at = np.flatnonzero(taken[slots])
+        found = np.minimum(np.searchsorted(chosen, pairs[at]), len(chosen) - 1)
+        same = chosen[found] == pairs[at]
+        at, rule = at[same], found[same]
         # Where chosen pairs overlap, every second one of the run is replaced.
         run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, np.arange(len(at)), 0))
-        at = at[(np.arange(len(at)) - run) % 2 == 0]
+        every_second = (np.arange(len(at)) - run) % 2 == 0
+        at, rule = at[every_second], rule[every_second]
         left, right = chosen >> 32, chosen & 0xFFFFFFFF
         all_sizes = np.concatenate([[1], sizes])
         size = sum(all_sizes[np.maximum(side - first_new + 1, 0)] for side in (left, right))
-        symbols[at] = first_new + len(rules) + rule[at]
+        symbols[at] = first_new + len(rules) + rule
         symbols = np.delete(symbols, at + 1)
         rules, sizes = np.concatenate([rules, np.stack([left, right], 1)]), np.concatenate([sizes, size])
     return symbols, rules, sizes

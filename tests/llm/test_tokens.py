@@ -131,6 +131,16 @@ def test_compression_is_lossless_and_pays():
     assert [len(grammar.expand(np.array([1000 + i]), rules, 1000)) for i in range(len(rules))] == sizes.tolist()
 
 
+def test_pairs_that_share_a_slot_are_counted_apart():
+    """Eight times each is not frequent, though both fill one slot."""
+    one, other = (0, grammar.SLOT_FACTOR + 5), (1, 5)
+    ids = np.array([i for n in range(8) for i in (*one, 50_000 + n, *other, 60_000 + n)])
+    symbols, rules, _ = grammar.compress(ids, 100_000)
+    assert symbols.tolist() == ids.tolist() and not len(rules)
+    _, rules, _ = grammar.compress(np.concatenate([ids, np.tile(one, 8)]), 100_000)
+    assert list(one) in rules.tolist() and list(other) not in rules.tolist()
+
+
 @pytest.mark.parametrize("job", [packing.pack_documents, grammar.store_tokens])
 def test_empty_table(spark, make_docs, tokenizers, job):
     file = "word_bpe_49k.json" if job is packing.pack_documents else "byte_bpe_50k.json"
